@@ -91,3 +91,30 @@ def with_position(
     prefix = counts.select(*keys, block, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
     res = res.join(prefix, [*keys, block], "left")
     return res.withColumn(out, F.col("_rn") + F.col("_before")).drop("_rn", "_before")
+
+
+def with_last_seen(
+    df: DataFrame,
+    keys: Sequence[str],
+    block: str,
+    order: Sequence[str],
+    cols: Sequence[str],
+    prefix: str = "seen_",
+) -> DataFrame:
+    """Add ``{prefix}{c}``: the last non-null ``c`` at or before the row in the series.
+
+    A forward fill that crosses block edges through the per-block last values;
+    negate the order and block columns to fill backwards (next value seen).
+    """
+    w = Window.partitionBy(*keys, block).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    present = F.col(cols[0]).isNotNull()
+    out = df.withColumn("_seen", F.last(F.when(present, F.struct(*_cols(cols))), ignorenulls=True).over(w))
+    last = df.filter(present).groupBy(*keys, block).agg(
+        F.max_by(F.struct(*_cols(cols)), F.struct(*_cols(order))).alias("_last"))
+    wb = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*keys, block, F.last("_last", ignorenulls=True).over(wb).alias("_carry"))
+    out = out.join(carry, [*keys, block], "left")
+    seen = F.coalesce(F.col("_seen"), F.col("_carry"))
+    for c in cols:
+        out = out.withColumn(prefix + c, seen[c])
+    return out.drop("_seen", "_carry")

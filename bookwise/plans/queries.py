@@ -256,3 +256,79 @@ def slot_liquidity(spark, root):
 
 def min_tick_gate(spark, root):
     return TK.min_tick_gate(T.read_snapshots(spark, root))
+
+
+# ----------------------------------------------------------------- health
+
+def _health_inputs(spark, root):
+    from bookwise.operators import health as H
+    files = H.valid_files(H.delivery_catalog(T.read_deliveries(spark, root)))
+    cells = H.expected_cells(files, T.read_feeds(spark, root), T.read_instruments(spark, root))
+    return files, cells
+
+
+def delivery_catalog(spark, root):
+    from bookwise.operators import health as H
+    return H.delivery_catalog(T.read_deliveries(spark, root))
+
+
+def missing_minutes(spark, root):
+    from bookwise.operators import health as H
+    files, cells = _health_inputs(spark, root)
+    return H.missing_minutes(cells, files)
+
+
+def duplicate_batches(spark, root):
+    from bookwise.operators import health as H
+    files = H.valid_files(H.delivery_catalog(T.read_deliveries(spark, root)))
+    return H.duplicate_batches(files, T.read_feeds(spark, root))
+
+
+def minute_health(spark, root):
+    from bookwise.operators import health as H
+    files, cells = _health_inputs(spark, root)
+    return H.minute_health(H.cell_files(cells, files))
+
+
+def host_verdicts(spark, root):
+    from bookwise.operators import health as H
+    files, cells = _health_inputs(spark, root)
+    return H.host_verdicts(H.cell_files(cells, files))
+
+
+def health_events(spark, root):
+    from bookwise.operators import health as H
+    return H.health_events(host_verdicts(spark, root))
+
+
+# ----------------------------------------------------------------- trades
+
+def trade_signals(spark, root):
+    from bookwise.operators import trades as K
+    return K.trade_signals(K.latest_predictions(T.read_predictions(spark, root)))
+
+
+def non_overlapping_entries(spark, root):
+    from bookwise.operators import trades as K
+    return K.non_overlapping_entries(trade_signals(spark, root))
+
+
+def trade_pnl(spark, root):
+    from bookwise.operators import trades as K
+    return K.closed_trades(T.read_predictions(spark, root))
+
+
+def _trades_with_pips(spark, root):
+    from bookwise.operators import trades as K
+    return K.with_pips(trade_pnl(spark, root), T.read_instruments(spark, root))
+
+
+def equity_curve(spark, root):
+    from bookwise.operators import trades as K
+    return K.equity_curve(_trades_with_pips(spark, root))
+
+
+def trade_summary(spark, root):
+    from bookwise.operators import trades as K
+    return K.trade_summary(_trades_with_pips(spark, root)) \
+        .select("strategy", "feed_id", "trades", "wins", "win_rate", "total_pips")
