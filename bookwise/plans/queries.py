@@ -332,3 +332,81 @@ def trade_summary(spark, root):
     from bookwise.operators import trades as K
     return K.trade_summary(_trades_with_pips(spark, root)) \
         .select("strategy", "feed_id", "trades", "wins", "win_rate", "total_pips")
+
+
+# ---------------------------------------------------------------- dataset
+
+def chrono_split(spark, root):
+    from bookwise.operators import dataset as D
+    return D.chrono_split(B.latest_bars(T.read_bars(spark, root))).select("feed_id", "minute", "split")
+
+
+def sliding_windows(spark, root):
+    from bookwise.operators import dataset as D
+    return D.sliding_windows(_bars(spark, root))
+
+
+def _window_lengths(spark, root):
+    from bookwise.operators import dataset as D
+    return D.window_lengths(_bars(spark, root))
+
+
+def window_shapes(spark, root):
+    from bookwise.operators import dataset as D
+    return D.window_shapes(_window_lengths(spark, root))
+
+
+def uniform_windows(spark, root):
+    from bookwise.operators import dataset as D
+    return D.uniform_windows(_window_lengths(spark, root)).select("feed_id", "window_start", "length")
+
+
+def _train_bars(spark, root):
+    from bookwise.operators import dataset as D
+    return D.chrono_split(B.latest_bars(T.read_bars(spark, root))).filter(F.col("split") == "train")
+
+
+def fit_scaler(spark, root):
+    from bookwise.operators import dataset as D
+    return D.fit_scaler(_train_bars(spark, root))
+
+
+def fit_scaler_approx(spark, root):
+    from bookwise.operators import dataset as D
+    return D.fit_scaler_approx(_train_bars(spark, root))
+
+
+def apply_scaler(spark, root):
+    from bookwise.operators import dataset as D
+    params = D.fit_scaler(_train_bars(spark, root))
+    out = D.apply_scaler(B.latest_bars(T.read_bars(spark, root)), params)
+    return out.select("feed_id", "minute", *D.SCALED_PLAIN, *D.SCALED_LOG)
+
+
+def class_weights(spark, root):
+    from bookwise.operators import dataset as D
+    labelled = D.chrono_split(_labelled(spark, root))
+    return D.class_weights(labelled)
+
+
+def one_hot_labels(spark, root):
+    from bookwise.operators import dataset as D
+    return D.one_hot_labels(_labelled(spark, root))
+
+
+def window_features(spark, root):
+    from bookwise.plans import training as TR
+    return TR.featured_windows(spark, root)
+
+
+def build_samples(spark, root):
+    from bookwise.operators import dataset as D
+    from bookwise.plans import training as TR
+    rows = TR.featured_windows(spark, root)
+    return D.build_samples(rows, D.FEATURES, wkeys=("feed_id", "window_start"), extra=("split",))
+
+
+def training_set(spark, root):
+    from bookwise.plans import training as TR
+    samples, _ = TR.training_set(spark, root)
+    return samples
