@@ -34,7 +34,9 @@ def latest_bars(
     the segment scan reuses.
     """
     other = [c for c in bars.columns if c not in (*keys, time)]
-    chooser = F.max_by(F.struct(*other), pick) if pick else F.first(F.struct(*other))
+    # Ties on ``pick`` with different content are broken by the whole row (greatest wins).
+    row = F.struct(*other)
+    chooser = F.max_by(row, F.struct(F.col(pick), row)) if pick else F.max(row)
     return (
         bars.withColumn(DAY, F.date_trunc("day", time))
         .repartition(*keys, DAY)

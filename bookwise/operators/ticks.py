@@ -209,16 +209,31 @@ def minute_bars_from_ticks(ticks: DataFrame, min_ticks: int = 2) -> DataFrame:
     return bars.select(*BAR_COLUMNS)
 
 
+def feed_instruments(snapshots: DataFrame) -> DataFrame:
+    """Each feed's instrument: the one most of its snapshots carry (ties: the smallest code).
+
+    Stray rows may carry another code; the result has one row per feed.
+    """
+    counts = snapshots.groupBy("feed_id", "instrument").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy("feed_id").agg(
+        F.min_by("instrument", F.struct(-F.col("_n"), F.col("instrument"))).alias("instrument"))
+
+
+def with_feed_instrument(df: DataFrame, snapshots: DataFrame) -> DataFrame:
+    from bookwise.operators.dims import bounded_broadcast
+    return df.drop("instrument").join(bounded_broadcast(feed_instruments(snapshots)), "feed_id", "left")
+
+
 def build_minute_bars(snapshots: DataFrame) -> DataFrame:
-    return minute_bars_from_ticks(tick_frame(snapshots, l1_columns(("price",)), extra=["instrument"]))
+    bars = minute_bars_from_ticks(tick_frame(snapshots, l1_columns(("price",)), extra=["instrument"]))
+    return with_feed_instrument(bars, snapshots).select(*BAR_COLUMNS)
 
 
 def tick_volume(snapshots: DataFrame) -> DataFrame:
     """Ticks per feed and minute; re-deliveries count once."""
-    t = tick_frame(snapshots, extra=["instrument"])
-    return t.groupBy("feed_id", "block", "minute").agg(
-        F.first("instrument").alias("instrument"), F.count(F.lit(1)).alias("ticks")
-    ).select("feed_id", "instrument", "minute", "ticks")
+    t = tick_frame(snapshots)
+    counts = t.groupBy("feed_id", "block", "minute").agg(F.count(F.lit(1)).alias("ticks"))
+    return with_feed_instrument(counts, snapshots).select("feed_id", "instrument", "minute", "ticks")
 
 
 def feed_latency(snapshots: DataFrame) -> DataFrame:

@@ -407,6 +407,50 @@ def build_samples(spark, root):
 
 
 def training_set(spark, root):
-    from bookwise.plans import training as TR
-    samples, _ = TR.training_set(spark, root)
-    return samples
+    from bookwise.plans import jobs
+    return jobs.training_set_job(spark, root)
+
+
+# ------------------------------------------------------------- evaluation
+
+def _scored(spark, root):
+    from bookwise.operators import evaluation as E
+    return E.labelled_predictions(T.read_predictions(spark, root))
+
+
+def confusion_matrix(spark, root):
+    from bookwise.operators import evaluation as E
+    return E.confusion_matrix(_scored(spark, root))
+
+
+def classification_metrics(spark, root):
+    from bookwise.operators import evaluation as E
+    return E.classification_metrics(_scored(spark, root))
+
+
+def cohen_kappa(spark, root):
+    from bookwise.operators import evaluation as E
+    return E.cohen_kappa(_scored(spark, root))
+
+
+# ------------------------------------------------------ cross-instrument
+
+def align_instruments(spark, root):
+    return FT.align_instruments(B.latest_bars(T.read_bars(spark, root)))
+
+
+def cross_price_ratio(spark, root):
+    return FT.cross_price_ratio(B.latest_bars(T.read_bars(spark, root)), T.read_instruments(spark, root))
+
+
+def cross_spread_diff(spark, root):
+    return FT.cross_spread_diff(B.latest_bars(T.read_bars(spark, root)), T.read_instruments(spark, root))
+
+
+# ---------------------------------------------------------------- summary
+
+def direction_summary(spark, root):
+    """Minutes per instrument and direction class, with their mean forward move."""
+    lab = _labelled(spark, root)
+    return lab.groupBy("instrument", "label").agg(
+        F.count(F.lit(1)).alias("minutes"), F.avg("d").alias("mean_d"))

@@ -80,6 +80,30 @@ def featured_windows(spark: SparkSession, root: str, holdout: float = D.HOLDOUT)
     return rows.join(keep.select(*WKEYS), list(WKEYS), "left_semi")
 
 
+def trailing_windows(spark: SparkSession, root: str, length: int = 42) -> DataFrame:
+    """Per minute, the trimmed feature rows of the ``length``-bar window ending there.
+
+    Only deltas whose exit lies inside the window are used, so no row needs the
+    future; the window is keyed by its last minute ``window_end``.
+    """
+    bars = latest_bars(T.read_bars(spark, root)).drop("_day").withColumn("split", F.lit("score"))
+    seg = with_segments(bars, keys=SPLIT_KEYS)
+    feats = minute_features(seg, T.read_instruments(spark, root))
+    windows = D.sliding_windows(feats, length=length, seg_keys=SPLIT_KEYS, carry=["d"])
+    labelled = D.window_labels(windows, length=length, wkeys=WKEYS)
+    rows = labelled.drop("d").join(feats.drop("segment", "d"), ["feed_id", "split", "minute"])
+    rows = D.trim_window_rows(rows, D.FEATURES, wkeys=WKEYS)
+    return rows.withColumn("window_end", F.col("window_start") + F.make_interval(mins=F.lit(length - 1)))
+
+
+def scaled_samples(rows: DataFrame, params: DataFrame) -> DataFrame:
+    """Scale trailing-window rows with saved parameters and stack them into ``x`` (no label)."""
+    keep = ["feed_id", "split", "window_start", "window_end", "pos", "label",
+            *[c for c in D.FEATURES if c not in scaled_features()]]
+    scaled = D.apply_scaler(rows, params, keep=keep, logged=())
+    return D.build_samples(scaled, D.FEATURES, horizon=0, wkeys=("feed_id", "window_start"), extra=("window_end",))
+
+
 def scaled_features() -> list[str]:
     return [c for c in D.FEATURES if not c.endswith(D.UNSCALED_SUFFIXES)]
 
@@ -90,9 +114,17 @@ def fit_window_scaler(rows: DataFrame) -> DataFrame:
     return D.fit_scaler(train, plain=scaled_features(), logged=())
 
 
-def training_set(spark: SparkSession, root: str, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Samples ``(split, feed_id, window_start, x, y, finite)`` and the fitted scaler parameters."""
+def training_set(spark: SparkSession, root: str, seed: int = 7, work: str | None = None
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Samples ``(split, feed_id, window_start, x, y, finite)`` and the fitted scaler parameters.
+
+    With ``work`` set, the featured window rows are written there once and
+    read back, since both the scaler fit and the scaling read them.
+    """
     rows = featured_windows(spark, root)
+    if work is not None:
+        from bookwise.sources.store import materialize
+        rows = materialize(rows, f"{work.rstrip('/')}/featured_rows")
     params = fit_window_scaler(rows)
     keep = ["feed_id", "split", "window_start", "pos", "label", *[c for c in D.FEATURES if c not in scaled_features()]]
     scaled = D.apply_scaler(rows, params, keep=keep, logged=())
