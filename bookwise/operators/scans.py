@@ -118,3 +118,42 @@ def with_last_seen(
     for c in cols:
         out = out.withColumn(prefix + c, seen[c])
     return out.drop("_seen", "_carry")
+
+
+def with_trailing_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    block: str,
+    order: Sequence[str],
+    rows: int,
+    flag: str = "_copy",
+) -> DataFrame:
+    """Copy into each block the ``rows - 1`` series rows that precede it.
+
+    After this, a frame ``rowsBetween(-(rows - 1), 0)`` over
+    ``partitionBy(*keys, block)`` sees the same rows as over the whole series.
+    Copies carry ``flag`` true and the block they were copied into; drop them
+    after the window. The look-back may span several short blocks: each block
+    lists the next ``rows - 1`` blocks with their first positions, and a tail
+    row goes to every one of them that starts within reach.
+    """
+    out = df.withColumn(flag, F.lit(False))
+    if rows <= 1:
+        return out
+    reach = rows - 1
+    w = Window.partitionBy(*keys, block).orderBy(*_cols(order))
+    numbered = df.withColumn("_rn", F.row_number().over(w))
+    blocks = df.groupBy(*keys, block).agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.partitionBy(*keys).orderBy(block)
+    blocks = blocks.withColumn(
+        "_before", F.coalesce(F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    blocks = blocks.withColumn(
+        "_next", F.collect_list(F.struct(F.col(block).alias("b"), (F.col("_before") + 1).alias("p0")))
+        .over(wb.rowsBetween(1, reach)))
+    tail = numbered.join(blocks, [*keys, block], "inner").filter(F.col("_rn") > F.col("_n") - reach)
+    pos = F.col("_before") + F.col("_rn")
+    targets = F.filter("_next", lambda t: t["p0"] <= pos + reach)
+    plain = [c for c in df.columns if c != block]
+    copies = tail.select(*plain, F.explode(targets).alias("_t")) \
+        .select(*plain, F.col("_t.b").alias(block), F.lit(True).alias(flag))
+    return out.unionByName(copies)

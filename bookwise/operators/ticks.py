@@ -21,9 +21,11 @@ from pyspark.sql.window import Window
 
 from bookwise.functions.book import bad_level_reason, flat_level_columns, level_value
 from bookwise.operators.dims import with_instrument_attrs
-from bookwise.operators.scans import with_previous, with_running_sum
+from bookwise.operators.scans import with_position, with_previous, with_running_sum, with_trailing_rows
 
 BLOCK_SECONDS = 3600
+# Consecutive bucket numbers scanned together when rolling VPIN over buckets.
+BUCKET_BLOCK = 4096
 ORDER = ["received_at", "seq"]
 KEYS = ["feed_id"]
 
@@ -59,12 +61,22 @@ def l1_columns(fields: Sequence[str] = ("price", "size")) -> list[Column]:
 
 # ---------------------------------------------------------------- per tick
 
+def order_flow_columns(prefix: str = "prev_") -> tuple[Column, Column]:
+    """``buy`` and ``sell`` from level-1 sizes and their previous-tick values ``{prefix}...``.
+
+    Increases of the level-1 bid (ask) size, floored at 0; 0 on a feed's first tick.
+    """
+    pb, pa = F.col(f"{prefix}bid_size_1"), F.col(f"{prefix}ask_size_1")
+    first = pb.isNull() & pa.isNull()
+    buy = F.when(first, F.lit(0.0)).otherwise(F.greatest(F.col("bid_size_1") - pb, F.lit(0.0)))
+    sell = F.when(first, F.lit(0.0)).otherwise(F.greatest(F.col("ask_size_1") - pa, F.lit(0.0)))
+    return buy.alias("buy"), sell.alias("sell")
+
+
 def with_order_flow(ticks: DataFrame) -> DataFrame:
     """Add ``buy``/``sell``: increases of level-1 bid/ask size over the previous tick, 0 on the first."""
     t = with_previous(ticks, KEYS, "block", ORDER, ["bid_size_1", "ask_size_1"])
-    first = F.col("prev_bid_size_1").isNull() & F.col("prev_ask_size_1").isNull()
-    buy = F.when(first, F.lit(0.0)).otherwise(F.greatest(F.col("bid_size_1") - F.col("prev_bid_size_1"), F.lit(0.0)))
-    sell = F.when(first, F.lit(0.0)).otherwise(F.greatest(F.col("ask_size_1") - F.col("prev_ask_size_1"), F.lit(0.0)))
+    buy, sell = order_flow_columns()
     return t.withColumn("buy", buy).withColumn("sell", sell).drop("prev_bid_size_1", "prev_ask_size_1")
 
 
@@ -121,13 +133,37 @@ def book_control(snapshots: DataFrame, levels: int = 10) -> DataFrame:
     return t.select("feed_id", "seq", control.alias("control"), excess.alias("excess"), ratio.alias("ratio"))
 
 
+def with_buckets(flow: DataFrame, size: float = 100000.0) -> DataFrame:
+    """Add ``bucket = floor(running buy + sell volume of the feed / size)`` to ticks with order flow."""
+    t = flow.withColumn("_vol", F.col("buy") + F.col("sell"))
+    t = with_running_sum(t, KEYS, "block", ORDER, "_vol", "_cum")
+    return t.withColumn("bucket", F.floor(F.col("_cum") / F.lit(size)).cast("long")).drop("_vol", "_cum")
+
+
 def volume_buckets_per_tick(snapshots: DataFrame, size: float = 100000.0) -> DataFrame:
     """Per tick ``buy``, ``sell`` and ``bucket = floor(running volume / size)``."""
     t = tick_frame(snapshots, [level_value("bid", 1, "size").alias("bid_size_1"),
                                level_value("ask", 1, "size").alias("ask_size_1")])
-    t = with_order_flow(t).withColumn("_vol", F.col("buy") + F.col("sell"))
-    t = with_running_sum(t, KEYS, "block", ORDER, "_vol", "_cum")
-    return t.withColumn("bucket", F.floor(F.col("_cum") / F.lit(size)).cast("long"))
+    return with_buckets(with_order_flow(t), size)
+
+
+def bucket_vpin(bucketed: DataFrame, size: float = 100000.0, window: int = 50, min_periods: int = 10) -> DataFrame:
+    """Per feed and observed bucket: VPIN over the last ``window`` observed buckets.
+
+    A busy feed can observe about as many buckets as ticks, so the buckets
+    are scanned in blocks of consecutive bucket numbers: each block gets the
+    ``window - 1`` buckets observed before it, and the count of observed
+    buckets comes from per-block totals.
+    """
+    buckets = bucketed.groupBy("feed_id", "bucket").agg(
+        F.sum(F.abs(F.col("buy") - F.col("sell"))).alias("imbalance")) \
+        .withColumn("_bb", F.floor(F.col("bucket") / F.lit(BUCKET_BLOCK)))
+    buckets = with_position(buckets, KEYS, "_bb", ["bucket"], "_pos")
+    framed = with_trailing_rows(buckets, KEYS, "_bb", ["bucket"], window)
+    w = Window.partitionBy("feed_id", "_bb").orderBy("bucket").rowsBetween(-(window - 1), 0)
+    value = F.when(F.col("_pos") >= min_periods, F.sum("imbalance").over(w) / F.lit(window * size)) \
+        .otherwise(F.lit(0.0))
+    return framed.select("feed_id", "bucket", value.alias("vpin"), "_copy").filter(~F.col("_copy")).drop("_copy")
 
 
 def volume_buckets(snapshots: DataFrame, size: float = 100000.0) -> DataFrame:
@@ -147,14 +183,7 @@ def vpin(snapshots: DataFrame, size: float = 100000.0, window: int = 50, min_per
     0 while fewer than ``min_periods`` buckets have been observed.
     """
     t = volume_buckets_per_tick(snapshots, size)
-    buckets = t.groupBy("feed_id", "bucket").agg(F.sum(F.abs(F.col("buy") - F.col("sell"))).alias("imbalance"))
-    wb = Window.partitionBy("feed_id").orderBy("bucket")
-    rolled = buckets.select(
-        "feed_id", "bucket",
-        F.when(F.count(F.lit(1)).over(wb.rowsBetween(Window.unboundedPreceding, 0)) >= min_periods,
-               F.sum("imbalance").over(wb.rowsBetween(-(window - 1), 0)) / F.lit(window * size))
-        .otherwise(F.lit(0.0)).alias("vpin"),
-    )
+    rolled = bucket_vpin(t, size, window, min_periods)
     return t.select("feed_id", "seq", "bucket").join(rolled, ["feed_id", "bucket"], "left") \
         .select("feed_id", "seq", "bucket", "vpin")
 

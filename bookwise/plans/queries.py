@@ -433,6 +433,28 @@ def cohen_kappa(spark, root):
     return E.cohen_kappa(_scored(spark, root))
 
 
+# ------------------------------------------------------------ book shape
+
+def book_shape(spark, root):
+    from bookwise.operators import shape as SH
+    return SH.book_shape(T.read_snapshots(spark, root), T.read_feeds(spark, root), T.read_instruments(spark, root))
+
+
+def slot_stats(spark, root):
+    from bookwise.operators import shape as SH
+    return SH.slot_stats(T.read_snapshots(spark, root), T.read_feeds(spark, root), T.read_instruments(spark, root))
+
+
+def minute_stats(spark, root):
+    from bookwise.operators import shape as SH
+    return SH.minute_stats(T.read_snapshots(spark, root), T.read_feeds(spark, root), T.read_instruments(spark, root))
+
+
+def flow_bars(spark, root):
+    from bookwise.operators import shape as SH
+    return SH.flow_bars(T.read_snapshots(spark, root))
+
+
 # ------------------------------------------------------ cross-instrument
 
 def align_instruments(spark, root):
