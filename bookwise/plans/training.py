@@ -86,9 +86,15 @@ def trailing_windows(spark: SparkSession, root: str, length: int = 42) -> DataFr
     Only deltas whose exit lies inside the window are used, so no row needs the
     future; the window is keyed by its last minute ``window_end``.
     """
-    bars = latest_bars(T.read_bars(spark, root)).drop("_day").withColumn("split", F.lit("score"))
+    return trailing_windows_of(latest_bars(T.read_bars(spark, root)).drop("_day"),
+                               T.read_instruments(spark, root), length)
+
+
+def trailing_windows_of(latest: DataFrame, instruments: DataFrame, length: int = 42) -> DataFrame:
+    """``trailing_windows`` over a DataFrame of latest bars (one row per feed and minute)."""
+    bars = latest.withColumn("split", F.lit("score"))
     seg = with_segments(bars, keys=SPLIT_KEYS)
-    feats = minute_features(seg, T.read_instruments(spark, root))
+    feats = minute_features(seg, instruments)
     windows = D.sliding_windows(feats, length=length, seg_keys=SPLIT_KEYS, carry=["d"])
     labelled = D.window_labels(windows, length=length, wkeys=WKEYS)
     rows = labelled.drop("d").join(feats.drop("segment", "d"), ["feed_id", "split", "minute"])
@@ -145,8 +151,15 @@ def fingerprint(**parts) -> str:
 # ------------------------------------------------------------------- model
 
 def to_vectors(samples: DataFrame) -> DataFrame:
+    """``features`` vector from the flattened ``x`` and a double ``label``.
+
+    Callers keep only finite samples; a null element is still written as NaN
+    so the conversion cannot fail if the optimizer evaluates it before that
+    filter.
+    """
     from pyspark.ml.functions import array_to_vector
-    return samples.withColumn("features", array_to_vector(F.flatten("x"))).withColumn("label", F.col("y").cast("double"))
+    flat = F.transform(F.flatten("x"), lambda v: F.coalesce(v, F.lit(float("nan"))))
+    return samples.withColumn("features", array_to_vector(flat)).withColumn("label", F.col("y").cast("double"))
 
 
 def with_class_weights(samples: DataFrame) -> DataFrame:
