@@ -249,8 +249,13 @@ def feed_instruments(snapshots: DataFrame) -> DataFrame:
 
 
 def with_feed_instrument(df: DataFrame, snapshots: DataFrame) -> DataFrame:
-    from bookwise.operators.dims import bounded_broadcast
-    return df.drop("instrument").join(bounded_broadcast(feed_instruments(snapshots)), "feed_id", "left")
+    """Attach each feed's instrument.
+
+    The per-feed table is an aggregate of the snapshots, so sizing it ahead of
+    time would cost a scan of its own. Adaptive execution measures it when its
+    stage finishes and broadcasts it only if it is small (one row per feed).
+    """
+    return df.drop("instrument").join(feed_instruments(snapshots), "feed_id", "left")
 
 
 def build_minute_bars(snapshots: DataFrame) -> DataFrame:
