@@ -313,24 +313,24 @@ def book_vwap(snapshots: DataFrame, levels: int = 10) -> DataFrame:
 
 def pip_movement(snapshots: DataFrame, instruments: DataFrame) -> DataFrame:
     """How far level-1 prices travelled per minute, in price and pips, and how steady the mid was."""
-    t = tick_frame(snapshots, l1_columns(("price",)), extra=["instrument"])
+    t = tick_frame(snapshots, l1_columns(("price",)))
     t = with_previous(t, KEYS, "block", ORDER, ["bid_price_1", "ask_price_1"])
     first = F.col("prev_bid_price_1").isNull() & F.col("prev_ask_price_1").isNull()
     mid = (F.col("bid_price_1") + F.col("ask_price_1")) / 2
     pmid = (F.col("prev_bid_price_1") + F.col("prev_ask_price_1")) / 2
     t = t.select(
-        "feed_id", "block", "minute", "instrument", mid.alias("_mid"),
+        "feed_id", "block", "minute", mid.alias("_mid"),
         F.when(first, 0.0).otherwise(mid - pmid).alias("_dm"),
         F.when(first, 0.0).otherwise(F.abs(F.col("bid_price_1") - F.col("prev_bid_price_1"))).alias("_db"),
         F.when(first, 0.0).otherwise(F.abs(F.col("ask_price_1") - F.col("prev_ask_price_1"))).alias("_da"),
     )
     agg = t.groupBy("feed_id", "block", "minute").agg(
-        F.first("instrument").alias("instrument"),
         F.count(F.lit(1)).alias("_n"),
         F.sum("_dm").alias("net_move"), F.sum("_db").alias("bid_move"), F.sum("_da").alias("ask_move"),
         F.stddev_samp("_mid").alias("mid_std"),
     )
-    agg = with_instrument_attrs(agg, instruments, ["pip_size"])
+    # The feed's instrument decides the pip; a stray row's code does not.
+    agg = with_instrument_attrs(with_feed_instrument(agg, snapshots), instruments, ["pip_size"])
     total = F.col("bid_move") + F.col("ask_move")
     return agg.select(
         "feed_id", "minute", "net_move", "bid_move", "ask_move", total.alias("total_move"),
