@@ -1,18 +1,17 @@
-"""Recursive smoothers (EWM, Wilder) as window expressions.
-
-Spark has no exponential window. Each smoother here is a fold
-(``aggregate``) over ``collect_list`` of a bounded trailing frame. The frame
-length is the horizon after which a value's weight falls under ``1e-18``, so the
-truncated fold equals the full recursion to far below double rounding while
-every row's work stays bounded. Inside that horizon the fold starts from the
-partition's true first value, so the seeding is exact.
+"""Recursive smoothers (EWM, Wilder) over window partitions.
+
+Spark has no exponential window. Every smoother here is a linear recurrence,
+evaluated with native window sums (see ``with_linear_scan``): O(1) work per
+row, no collected arrays, and equal to the recursion to far below double
+rounding. The seeding is exact: each partition starts from its first value.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -24,69 +23,117 @@ def horizon(decay: float, tol: float = TOLERANCE) -> int:
     return int(math.ceil(math.log(tol) / math.log(decay)))
 
 
-def _frames(w: WindowSpec, decay: float) -> tuple[WindowSpec, WindowSpec]:
-    k = horizon(decay)
-    return w.rowsBetween(-k, 0), w.rowsBetween(Window.unboundedPreceding, 0)
+# Linear recurrences as window sums.
+#
+# Every smoother here is a linear recurrence y_t = b * y_(t-1) + u_t, so
+# y_t = sum over i <= t of b^(t-i) u_i. Writing b^(t-i) = b^r_t * b^(-r_i)
+# turns the within-block part into a running SUM, which Spark evaluates
+# natively; blocks of K steps keep b^(-r) under 1e12. What earlier blocks
+# contribute is carried from the previous J blocks through RANGE frames on the
+# block number (J * K steps reach past the 1e-18 horizon). The work is O(1)
+# per row, with no collected arrays and no lambdas, and equals the recursion
+# to far below double rounding.
+
+SCALE_LIMIT = 1e12
+
+
+def scan_blocks(decay: float, tol: float = TOLERANCE) -> tuple[int, int]:
+    """Block length K (``decay ** -K <= 1e12``) and how many earlier blocks J reach the horizon."""
+    k = max(1, int(math.floor(math.log(1.0 / SCALE_LIMIT) / math.log(decay))))
+    j = int(math.ceil(horizon(decay, tol) / k)) + 1
+    return k, j
 
 
-def ewm_mean_std(
-    x: str, w: WindowSpec, span: float, min_periods: int, std_floor: float | None = 1e-8
-) -> tuple[Column, Column]:
-    """Recursive (unadjusted) exponential mean and bias-corrected std of ``x``.
+def with_linear_scan(df: DataFrame, u: Column, decay: float, part: Sequence[str], order: Sequence[str],
+                     step: Column, out: str) -> DataFrame:
+    """Add ``out = sum over rows i up to this one of decay ** (step_t - step_i) * u_i``.
 
-    Nulls are skipped: the recursion runs over the non-null values up to each
-    row and a null row carries the last state. With ``a = 2 / (span + 1)`` the
-    first value weighs ``(1 - a) ** t`` and value ``i`` weighs
-    ``a (1 - a) ** (t - i)``; the weights sum to one, so the std correction is
-    ``1 / (1 - sum of squared weights)``. Both are null before ``min_periods``
-    values; the std is floored at ``std_floor``.
+    ``step`` is the row's step number in its partition (non-decreasing in
+    ``order``, from 0); rows that repeat a step should carry ``u = 0``, so a
+    skipped value neither adds nor decays. Rows with a negative step get null.
+    """
+    k_len, j_max = scan_blocks(decay)
+    blk, r = "_scan_k", "_scan_r"
+    x = df.withColumn("_scan_s", step.cast("long")).withColumn("_scan_u", F.coalesce(u.cast("double"), F.lit(0.0)))
+    x = x.withColumn(blk, F.floor(F.col("_scan_s") / F.lit(k_len))) \
+        .withColumn(r, F.col("_scan_s") - F.col(blk) * F.lit(k_len))
+    within = Window.partitionBy(*part, blk).orderBy(*[F.col(c) for c in order]) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    x = x.withColumn("_scan_in", F.sum(F.col("_scan_u") * F.pow(F.lit(decay), -F.col(r))).over(within))
+    x = x.withColumn("_scan_end", F.col("_scan_u") * F.pow(F.lit(decay), F.lit(k_len - 1) - F.col(r)))
+    by_block = Window.partitionBy(*part).orderBy(blk)
+    carry = F.lit(0.0)
+    for j in range(1, j_max + 1):
+        prior = F.sum("_scan_end").over(by_block.rangeBetween(-j, -j))
+        carry = carry + F.lit(decay ** (k_len * (j - 1))) * F.coalesce(prior, F.lit(0.0))
+    value = F.pow(F.lit(decay), F.col(r) + 1) * carry + F.pow(F.lit(decay), F.col(r)) * F.col("_scan_in")
+    x = x.withColumn(out, F.when(F.col("_scan_s") >= 0, value))
+    return x.drop("_scan_s", "_scan_u", blk, r, "_scan_in", "_scan_end")
+
+
+def _steps(x: str, part: Sequence[str], order: Sequence[str]) -> Column:
+    """Number of non-null ``x`` up to the row, less one: the step of the value in force."""
+    cum = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    return F.count(F.col(x)).over(cum) - 1
+
+
+def with_ewm_mean_std(df: DataFrame, x: str, part: Sequence[str], order: Sequence[str], span: float,
+                      min_periods: int, std_floor: float | None = 1e-8, mean: str = "ewm_mean",
+                      std: str = "ewm_std") -> DataFrame:
+    """``ewm_mean_std`` as two linear scans: the mean, and the second moment about the partition's first value.
+
+    With weights ``w`` (the first value ``b^t``, value i ``a b^(t-i)``, summing
+    to one), ``var = sum(w x^2) - m^2``; shifting by the first value keeps that
+    difference well conditioned.
     """
     a = 2.0 / (span + 1.0)
     b = 1.0 - a
-    frame, cum = _frames(w, b)
-    vals = F.collect_list(F.col(x)).over(frame)
-    n = F.count(F.col(x)).over(cum)
-    init = F.struct(F.get(vals, 0).alias("m"), F.lit(0.0).alias("v"))
-
-    def step(acc, v):
-        d = v - acc["m"]
-        return F.struct((acc["m"] + F.lit(a) * d).alias("m"), (F.lit(b) * (acc["v"] + F.lit(a) * d * d)).alias("v"))
-
-    state = F.aggregate(F.slice(vals, 2, horizon(b) + 1), init, step)
-    t = (n - 1).cast("double")
+    whole = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order]) \
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = df.withColumn("_ew_n", _steps(x, part, order)) \
+        .withColumn("_ew_c", F.first(F.col(x), ignorenulls=True).over(whole))
+    present = F.col(x).isNotNull()
+    weight = F.when(F.col("_ew_n") == 0, F.lit(1.0)).otherwise(F.lit(a))
+    shifted = F.col(x) - F.col("_ew_c")
+    d = with_linear_scan(d, F.when(present, weight * shifted), b, part, order, F.col("_ew_n"), "_ew_m")
+    d = with_linear_scan(d, F.when(present, weight * shifted * shifted), b, part, order, F.col("_ew_n"), "_ew_q")
+    t = F.col("_ew_n").cast("double")
     sq = F.pow(F.lit(b), 2 * t) + F.lit(a * a / (1 - b * b)) * (1 - F.pow(F.lit(b), 2 * t))
-    ready = n >= F.lit(min_periods)
-    mean = F.when(ready, state["m"])
-    std = F.when(ready & (n >= 2), F.sqrt(state["v"] / (1 - sq)))
+    count = F.col("_ew_n") + 1
+    ready = count >= F.lit(min_periods)
+    var = F.greatest(F.col("_ew_q") - F.col("_ew_m") * F.col("_ew_m"), F.lit(0.0))
+    s = F.when(ready & (count >= 2), F.sqrt(var / (1 - sq)))
     if std_floor is not None:
-        std = F.when(std.isNotNull(), F.greatest(std, F.lit(std_floor)))
-    return mean, std
+        s = F.when(s.isNotNull(), F.greatest(s, F.lit(std_floor)))
+    d = d.withColumn(mean, F.when(ready, F.col("_ew_m") + F.col("_ew_c"))).withColumn(std, s)
+    return d.drop("_ew_n", "_ew_c", "_ew_m", "_ew_q")
 
 
-def ewm_mean(x: str, w: WindowSpec, span: float) -> Column:
-    """Unadjusted exponential mean seeded with the first value: e += a (x - e)."""
+def with_ewm_mean(df: DataFrame, x: str, part: Sequence[str], order: Sequence[str], span: float,
+                  out: str) -> DataFrame:
+    """Unadjusted exponential mean seeded with the first non-null value (nulls carry it)."""
     a = 2.0 / (span + 1.0)
-    frame, _ = _frames(w, 1.0 - a)
-    vals = F.collect_list(F.col(x)).over(frame)
-    return F.aggregate(F.slice(vals, 2, horizon(1.0 - a) + 1), F.get(vals, 0), lambda acc, v: acc + F.lit(a) * (v - acc))
+    d = df.withColumn("_em_n", _steps(x, part, order))
+    weight = F.when(F.col("_em_n") == 0, F.lit(1.0)).otherwise(F.lit(a))
+    d = with_linear_scan(d, F.when(F.col(x).isNotNull(), weight * F.col(x)), 1.0 - a, part, order,
+                         F.col("_em_n"), out)
+    return d.drop("_em_n")
 
 
-def ewm_adjusted(x: str, w: WindowSpec, span: float) -> Column:
-    """Weight-normalised exponential mean: sum of b^(t-i) x_i over sum of b^(t-i)."""
+def with_ewm_adjusted(df: DataFrame, x: str, part: Sequence[str], order: Sequence[str], span: float,
+                      out: str) -> DataFrame:
+    """Weight-normalised exponential mean over the non-null values."""
     b = 1.0 - 2.0 / (span + 1.0)
-    frame, _ = _frames(w, b)
-    vals = F.collect_list(F.col(x)).over(frame)
-    init = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
-    state = F.aggregate(
-        vals,
-        init,
-        lambda acc, v: F.struct((acc["num"] * F.lit(b) + v).alias("num"), (acc["den"] * F.lit(b) + F.lit(1.0)).alias("den")),
-    )
-    return F.when(state["den"] > 0, state["num"] / state["den"])
-
-
-def wilder(x: str, w: WindowSpec, n: int) -> Column:
-    """Wilder smoothing from zero: v += (x - v) / n on every row."""
-    frame, _ = _frames(w, 1.0 - 1.0 / n)
-    vals = F.collect_list(F.col(x)).over(frame)
-    return F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + (v - acc) / F.lit(float(n)))
+    d = df.withColumn("_ea_n", _steps(x, part, order))
+    d = with_linear_scan(d, F.col(x), b, part, order, F.col("_ea_n"), "_ea_num")
+    d = with_linear_scan(d, F.when(F.col(x).isNotNull(), F.lit(1.0)), b, part, order, F.col("_ea_n"), "_ea_den")
+    d = d.withColumn(out, F.when(F.col("_ea_den") > 0, F.col("_ea_num") / F.col("_ea_den")))
+    return d.drop("_ea_n", "_ea_num", "_ea_den")
+
+
+def with_wilder(df: DataFrame, x: str, part: Sequence[str], order: Sequence[str], n: int, out: str) -> DataFrame:
+    """Wilder smoothing from zero, ``v += (x - v) / n`` on every row."""
+    cum = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
+    d = df.withColumn("_wi_n", F.row_number().over(cum) - 1)
+    d = with_linear_scan(d, F.col(x) / F.lit(float(n)), 1.0 - 1.0 / n, part, order, F.col("_wi_n"), out)
+    return d.drop("_wi_n")

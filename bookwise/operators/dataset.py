@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from bookwise.functions.recursive import ewm_mean_std
+from bookwise.functions.recursive import with_ewm_mean_std
 from bookwise.operators import labels as L
 from bookwise.operators.bars import segment_window
 from bookwise.operators.quantiles import approx_quantiles, wide_quantiles
@@ -206,8 +206,8 @@ def window_labels(windows: DataFrame, span: int = L.SPAN, horizon: int = HORIZON
     """
     w = Window.partitionBy(*wkeys).orderBy("pos")
     local = windows.withColumn("d", F.when(F.col("pos") < length - horizon, F.col("d")))
-    m, s = ewm_mean_std("d", w, span, min_periods=span, std_floor=1e-8)
-    local = local.withColumn("m", m).withColumn("s", s)
+    local = with_ewm_mean_std(local, "d", list(wkeys), ["pos"], span, min_periods=span, std_floor=1e-8,
+                              mean="m", std="s")
     local = local.withColumn("label", L.classify(F.col("d"), F.col("m"), F.col("s")))
     return (local.withColumn("d_lag_5", F.lag("d", horizon).over(w))
             .withColumn("m_lag_5", F.lag("m", horizon).over(w))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookwise.functions.recursive import ewm_mean_std
+from bookwise.functions.recursive import with_ewm_mean_std
 from bookwise.operators.bars import segment_window
 
 KEYS = ("feed_id",)
@@ -55,8 +55,8 @@ def classify(d: Column, m: Column, s: Column, z_mild: float = Z_MILD, z_strong:
 
 def delta_stats(df: DataFrame, span: int = SPAN, keys: Sequence[str] = KEYS, col: str = "d") -> DataFrame:
     """Add ``m`` and ``s``: EWM mean and floored bias-corrected std of ``col``'s non-null values."""
-    m, s = ewm_mean_std(col, segment_window(keys), span, min_periods=span, std_floor=1e-8)
-    return df.withColumn("m", m).withColumn("s", s)
+    return with_ewm_mean_std(df, col, [*keys, "segment"], ["minute"], span, min_periods=span, std_floor=1e-8,
+                             mean="m", std="s")
 
 
 def direction_label(df: DataFrame, span: int = SPAN, z_mild: float = Z_MILD, z_strong: float = Z_STRONG,

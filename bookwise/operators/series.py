@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from bookwise.functions.recursive import ewm_adjusted, ewm_mean, ewm_mean_std, horizon, wilder
+from bookwise.functions.recursive import with_ewm_adjusted, with_ewm_mean, with_ewm_mean_std, with_linear_scan, with_wilder
 from bookwise.operators.bars import segment_window
 
 KEYS = ("feed_id",)
@@ -106,27 +106,28 @@ def rolling_stats(df: DataFrame, col: str = "close_bid", windows: Sequence[int]
 
 def ewm_stats(df: DataFrame, col: str = "close_bid", span: int = 20, keys: Sequence[str] = KEYS) -> DataFrame:
     """Recursive exponential mean and bias-corrected std, null until ``span`` rows."""
-    mean, std = ewm_mean_std(col, segment_window(keys), span, min_periods=span)
-    return df.select(*keys, "minute", mean.alias("ewm_mean"), std.alias("ewm_std"))
+    out = with_ewm_mean_std(df, col, [*keys, "segment"], ["minute"], span, min_periods=span)
+    return out.select(*keys, "minute", "ewm_mean", "ewm_std")
 
 
 def ema_crossover(df: DataFrame, col: str = "close_bid", fast: int = 5, slow: int = 20,
                   keys: Sequence[str] = KEYS) -> DataFrame:
     """Weight-normalised fast and slow exponential means and their difference."""
-    w = segment_window(keys)
-    res = df.select(*keys, "minute", ewm_adjusted(col, w, fast).alias("ema_fast"),
-                    ewm_adjusted(col, w, slow).alias("ema_slow"))
-    return res.withColumn("crossover", F.col("ema_fast") - F.col("ema_slow"))
+    part = [*keys, "segment"]
+    res = with_ewm_adjusted(df, col, part, ["minute"], fast, "ema_fast")
+    res = with_ewm_adjusted(res, col, part, ["minute"], slow, "ema_slow")
+    return res.select(*keys, "minute", "ema_fast", "ema_slow", (F.col("ema_fast") - F.col("ema_slow")).alias("crossover"))
 
 
 def rsi(df: DataFrame, col: str = "close_bid", n: int = 14, keys: Sequence[str] = KEYS) -> DataFrame:
     """Wilder RSI: gains and losses smoothed from zero with alpha 1/n; 100 when no losses."""
     w = segment_window(keys)
+    part = [*keys, "segment"]
     change = F.coalesce(F.col(col) - F.lag(col, 1).over(w), F.lit(0.0))
     step = df.select(*keys, "minute", "segment",
                      F.greatest(change, F.lit(0.0)).alias("_gain"),
                      F.greatest(-change, F.lit(0.0)).alias("_loss"))
-    sm = step.select(*keys, "minute", wilder("_gain", w, n).alias("_up"), wilder("_loss", w, n).alias("_down"))
+    sm = with_wilder(with_wilder(step, "_gain", part, ["minute"], n, "_up"), "_loss", part, ["minute"], n, "_down")
     value = F.when(F.col("_down") == 0, F.lit(100.0)).otherwise(100 - 100 / (1 + F.col("_up") / F.col("_down")))
     return sm.select(*keys, "minute", value.alias("rsi"))
 
@@ -147,38 +148,32 @@ def macd(df: DataFrame, col: str = "close_bid", fast: int = 12, slow: int = 26,
          keys: Sequence[str] = KEYS) -> DataFrame:
     """MACD = EMA fast - EMA slow from the slow span's row; signal is its EMA from its first value."""
     w = segment_window(keys)
-    rn = F.row_number().over(w)
-    first = df.select(*keys, "minute", "segment",
-                      F.when(rn >= slow, ewm_mean(col, w, fast) - ewm_mean(col, w, slow)).alias("macd"))
-    seen = F.count("macd").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    sig = F.when(seen >= signal, ewm_mean("macd", w, signal))
-    res = first.select(*keys, "minute", "macd", sig.alias("signal"))
+    part = [*keys, "segment"]
+    d = with_ewm_mean(df, col, part, ["minute"], fast, "_fast")
+    d = with_ewm_mean(d, col, part, ["minute"], slow, "_slow")
+    d = d.withColumn("macd", F.when(F.row_number().over(w) >= slow, F.col("_fast") - F.col("_slow")))
+    d = d.withColumn("_seen", F.count("macd").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    d = with_ewm_mean(d, "macd", part, ["minute"], signal, "_signal")
+    res = d.select(*keys, "minute", "macd", F.when(F.col("_seen") >= signal, F.col("_signal")).alias("signal"))
     return res.withColumn("hist", F.col("macd") - F.col("signal"))
 
 
 def atr(df: DataFrame, n: int = 14, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Wilder average true range: mean of the first n true ranges, then alpha 1/n."""
+    """Wilder average true range: mean of the first n true ranges, then alpha 1/n.
+
+    As a linear recurrence: the n-th row feeds in the mean of the first n true
+    ranges, later rows ``tr / n``, earlier rows nothing.
+    """
     w = segment_window(keys)
     pc = F.lag("close_bid", 1).over(w)
     hl = F.col("high_bid") - F.col("low_bid")
     tr = F.when(pc.isNull(), hl).otherwise(
         F.greatest(hl, F.abs(F.col("high_bid") - pc), F.abs(F.col("low_bid") - pc)))
-    base = df.select(*keys, "minute", "segment", tr.alias("tr"))
-    k = horizon(1 - 1 / n)
-    vals = F.collect_list("tr").over(w.rowsBetween(-k, 0))
-    rn = F.row_number().over(w)
-    exact_start = rn <= k + 1
-
-    def step(acc, v):
-        i = acc["i"]
-        s = acc["s"]
-        warm = F.when(i < n - 1, s + v).when(i == n - 1, (s + v) / n).otherwise(s * (n - 1) / n + v / n)
-        return F.struct((i + 1).alias("i"), warm.alias("s"))
-
-    from_start = F.aggregate(vals, F.struct(F.lit(0).alias("i"), F.lit(0.0).alias("s")), step)["s"]
-    truncated = F.aggregate(F.slice(vals, 2, k + 1), F.get(vals, 0), lambda acc, v: acc * (n - 1) / n + v / n)
-    value = F.when(rn < n, F.lit(None).cast("double")).when(exact_start, from_start).otherwise(truncated)
-    return base.select(*keys, "minute", "tr", value.alias("atr"))
+    base = df.select(*keys, "minute", "segment", tr.alias("tr")).withColumn("_i", F.row_number().over(w) - 1)
+    base = base.withColumn("_first", F.avg("tr").over(w.rowsBetween(-(n - 1), 0)))
+    u = F.when(F.col("_i") == n - 1, F.col("_first")).when(F.col("_i") > n - 1, F.col("tr") / F.lit(float(n)))
+    out = with_linear_scan(base, u, (n - 1) / n, [*keys, "segment"], ["minute"], F.col("_i"), "_atr")
+    return out.select(*keys, "minute", "tr", F.when(F.col("_i") >= n - 1, F.col("_atr")).alias("atr"))
 
 
 def spread_zscore(df: DataFrame, window: int = 30, keys: Sequence[str] = KEYS) -> DataFrame:

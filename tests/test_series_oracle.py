@@ -16,7 +16,7 @@ import pytest
 
 from bookwise.plans import queries
 
-SCALES = ["sf0.001", "odd"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 KEY_COLS = ["total_ticks", "instrument", "meaningful_ticks", "meaningful_ratio", "open_bid", "high_bid", "low_bid",
             "close_bid", "open_ask", "high_ask", "low_ask", "close_ask"]
 NY = zoneinfo.ZoneInfo("America/New_York")
@@ -279,3 +279,30 @@ def test_cyclical_encode(spark, data_dir, scale):
         rows.append(out)
     cols = [f"{k}_{f}" for k in ("hour", "weekday", "day", "session") for f in ("sin", "cos")]
     compare(got(spark, "cyclical_encode", root), pd.DataFrame(rows), cols)
+
+
+@pytest.mark.parametrize("decay", [0.5, 0.9, 0.99])
+def test_linear_scan_equals_recursion_across_blocks(spark, decay):
+    # Made-up series: random inputs, some skipped steps (u = 0, same step), three partitions.
+    from pyspark.sql import functions as F
+
+    from bookwise.functions.recursive import scan_blocks, with_linear_scan
+
+    rng = np.random.default_rng(5)
+    rows, want = [], {}
+    k_len, _ = scan_blocks(decay)
+    for key in range(3):
+        y, step = 0.0, -1
+        for t in range(int(k_len * 4.5) + key * 7):
+            skip = t > 0 and rng.random() < 0.1
+            u = 0.0 if skip else float(rng.normal(0, 1) * (1 + 1000 * (t % 97 == 0)))
+            if not skip:
+                step += 1
+                y = decay * y + u
+            rows.append((key, t, step, u))
+            want[(key, t)] = y
+    df = spark.createDataFrame(rows, "k long, t long, step long, u double")
+    got = with_linear_scan(df, F.col("u"), decay, ["k"], ["t"], F.col("step"), "y").toPandas()
+    for r in got.itertuples(index=False):
+        w = want[(r.k, r.t)]
+        assert abs(r.y - w) <= 1e-9 * max(1.0, abs(w)), (r, w)
