@@ -6,7 +6,6 @@ one conditional-aggregate pass, so a check over k columns is a single scan.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -105,24 +104,26 @@ def outlier_check(df: DataFrame, cols: Sequence[str], abs_max: float = 7.0, tail
 def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every column pair over rows where both are present.
 
-    All pairs are computed in one aggregation pass; null when fewer than two
-    such rows or either side has zero variance there.
+    Each row is unfolded into one entry per pair holding both values, and the
+    entries are aggregated per pair (partially on each partition first), so
+    the plan stays small however many pairs there are. Null when fewer than
+    two such rows or either side has zero variance there; pairs that never
+    share a row are absent.
     """
-    pairs = list(itertools.combinations(cols, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        xa, xb = _clean(a), _clean(b)
-        both = xa.isNotNull() & xb.isNotNull()
-        pa, pb = F.when(both, xa), F.when(both, xb)
-        aggs += [F.corr(pa, pb).alias(f"p{i}__corr"), F.count_if(both).alias(f"p{i}__n"),
-                 F.var_samp(pa).alias(f"p{i}__va"), F.var_samp(pb).alias(f"p{i}__vb")]
-    row = df.agg(*aggs)
-    items = []
-    for i, (a, b) in enumerate(pairs):
-        ok = (F.col(f"p{i}__n") >= 2) & (F.col(f"p{i}__va") > 0) & (F.col(f"p{i}__vb") > 0)
-        items.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                              F.when(ok, F.col(f"p{i}__corr")).alias("corr")))
-    return row.select(F.explode(F.array(*items)).alias("_r")).select("_r.*")
+    names = F.array(*[F.lit(c) for c in cols])
+    vals = df.select(F.array(*[_clean(c) for c in cols]).alias("_v"))
+    firsts = vals.select("_v", F.posexplode("_v").alias("_i", "x"))
+    # Pair (i, j) for every j after i: the pairs come from the data, not from one expression per pair.
+    long = firsts.filter(F.col("_i") < len(cols) - 1) \
+        .select("_i", "x", "_v", F.explode(F.sequence(F.col("_i") + 1, F.lit(len(cols) - 1))).alias("_j")) \
+        .select(F.get(names, F.col("_i")).alias("col_a"), F.get(names, F.col("_j")).alias("col_b"),
+                "x", F.get(F.col("_v"), F.col("_j")).alias("y")) \
+        .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("col_a", "col_b").agg(
+        F.corr("x", "y").alias("_corr"), F.count(F.lit(1)).alias("_n"),
+        F.var_samp("x").alias("_va"), F.var_samp("y").alias("_vb"))
+    ok = (F.col("_n") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
+    return agg.select("col_a", "col_b", F.when(ok, F.col("_corr")).alias("corr"))
 
 
 def duplicate_feature_check(df: DataFrame, cols: Sequence[str], limit: float = 0.99999,

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from bookwise.operators.dims import bounded_broadcast
 
-ACCURACY = 100_000
+ACCURACY = 10_000
 
 
 def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float],

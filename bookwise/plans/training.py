@@ -23,6 +23,7 @@ from bookwise.operators.bars import latest_bars, segment_window, with_segments
 from bookwise.operators.dims import with_instrument_attrs
 from bookwise.operators.labels import HORIZON
 from bookwise.sources import tables as T
+from bookwise.sources.store import cut
 
 SPLIT_KEYS = ("feed_id", "split")
 WKEYS = ("feed_id", "split", "window_start")
@@ -70,11 +71,13 @@ def featured_windows(spark: SparkSession, root: str, holdout: float = D.HOLDOUT)
     """Trimmed, modal-length window rows with all 47 features and the window-local label (unscaled)."""
     bars = D.chrono_split(latest_bars(T.read_bars(spark, root)).drop("_day"), holdout)
     seg = with_segments(bars, keys=SPLIT_KEYS)
-    feats = minute_features(seg, T.read_instruments(spark, root))
+    # Per-minute features feed both the windows and the join back; window rows
+    # feed both the length count and the filter. Each is computed once.
+    feats = cut(minute_features(seg, T.read_instruments(spark, root)))
     windows = D.sliding_windows(feats, seg_keys=SPLIT_KEYS, carry=["d"])
     labelled = D.window_labels(windows, wkeys=WKEYS)
     rows = labelled.drop("d").join(feats.drop("segment", "d"), ["feed_id", "split", "minute"])
-    rows = D.trim_window_rows(rows, D.FEATURES, wkeys=WKEYS)
+    rows = cut(D.trim_window_rows(rows, D.FEATURES, wkeys=WKEYS))
     lengths = rows.groupBy(*WKEYS).agg(F.count(F.lit(1)).cast("int").alias("length"))
     keep = D.uniform_windows(lengths)
     return rows.join(keep.select(*WKEYS), list(WKEYS), "left_semi")
@@ -94,7 +97,7 @@ def trailing_windows_of(latest: DataFrame, instruments: DataFrame, length: int =
     """``trailing_windows`` over a DataFrame of latest bars (one row per feed and minute)."""
     bars = latest.withColumn("split", F.lit("score"))
     seg = with_segments(bars, keys=SPLIT_KEYS)
-    feats = minute_features(seg, instruments)
+    feats = cut(minute_features(seg, instruments))
     windows = D.sliding_windows(feats, length=length, seg_keys=SPLIT_KEYS, carry=["d"])
     labelled = D.window_labels(windows, length=length, wkeys=WKEYS)
     rows = labelled.drop("d").join(feats.drop("segment", "d"), ["feed_id", "split", "minute"])

@@ -56,6 +56,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's shared checkpoint folder and continue from the saved copy.
+
+    For intermediate results read more than once within one plan: they are
+    computed once, and a lost executor recomputes nothing before the cut.
+    """
+    from bookwise.session import work_dir
+
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def save_scaler(params: DataFrame, path: str) -> None:
     params.coalesce(1).write.mode("overwrite").parquet(path)
 
