@@ -10,9 +10,13 @@ LIST_OF = {"bid": "bids", "ask": "asks"}
 
 
 def level_value(side: str, i: int, field: str) -> Column:
-    """Field of the i-th level (1-based) of a side; 0.0 where the list is shorter."""
-    lst = F.col(LIST_OF[side])
-    return F.when(F.size(lst) >= i, F.get(lst, i - 1)[field]).otherwise(F.lit(0.0))
+    """Field of the i-th level (1-based) of a side; 0.0 where the list is shorter.
+
+    The field is taken as an array first (``bids.price``), so the Parquet scan
+    reads only the nested fields a query uses.
+    """
+    values = F.col(f"{LIST_OF[side]}.{field}")
+    return F.when(F.size(values) >= i, F.get(values, i - 1)).otherwise(F.lit(0.0))
 
 
 def flat_level_columns(levels: int = 10) -> list[Column]:
