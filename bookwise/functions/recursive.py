@@ -45,14 +45,23 @@ def scan_blocks(decay: float, tol: float = TOLERANCE) -> tuple[int, int]:
 
 
 def with_linear_scan(df: DataFrame, u: Column, decay: float, part: Sequence[str], order: Sequence[str],
-                     step: Column, out: str) -> DataFrame:
+                     step: Column, out: str, max_steps: int | None = None) -> DataFrame:
     """Add ``out = sum over rows i up to this one of decay ** (step_t - step_i) * u_i``.
 
     ``step`` is the row's step number in its partition (non-decreasing in
     ``order``, from 0); rows that repeat a step should carry ``u = 0``, so a
     skipped value neither adds nor decays. Rows with a negative step get null.
+    When the caller knows no partition exceeds ``max_steps`` steps and that
+    fits one block, the whole partition is one block and nothing is carried.
     """
     k_len, j_max = scan_blocks(decay)
+    if max_steps is not None and max_steps <= k_len:
+        x = df.withColumn("_scan_s", step.cast("long"))
+        cum = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order]) \
+            .rowsBetween(Window.unboundedPreceding, 0)
+        scaled = F.coalesce(u.cast("double"), F.lit(0.0)) * F.pow(F.lit(decay), -F.col("_scan_s"))
+        value = F.pow(F.lit(decay), F.col("_scan_s")) * F.sum(scaled).over(cum)
+        return x.withColumn(out, F.when(F.col("_scan_s") >= 0, value)).drop("_scan_s")
     blk, r = "_scan_k", "_scan_r"
     x = df.withColumn("_scan_s", step.cast("long")).withColumn("_scan_u", F.coalesce(u.cast("double"), F.lit(0.0)))
     x = x.withColumn(blk, F.floor(F.col("_scan_s") / F.lit(k_len))) \
@@ -79,7 +88,7 @@ def _steps(x: str, part: Sequence[str], order: Sequence[str]) -> Column:
 
 def with_ewm_mean_std(df: DataFrame, x: str, part: Sequence[str], order: Sequence[str], span: float,
                       min_periods: int, std_floor: float | None = 1e-8, mean: str = "ewm_mean",
-                      std: str = "ewm_std") -> DataFrame:
+                      std: str = "ewm_std", max_steps: int | None = None) -> DataFrame:
     """``ewm_mean_std`` as two linear scans: the mean, and the second moment about the partition's first value.
 
     With weights ``w`` (the first value ``b^t``, value i ``a b^(t-i)``, summing
@@ -95,8 +104,9 @@ def with_ewm_mean_std(df: DataFrame, x: str, part: Sequence[str], order: Sequenc
     present = F.col(x).isNotNull()
     weight = F.when(F.col("_ew_n") == 0, F.lit(1.0)).otherwise(F.lit(a))
     shifted = F.col(x) - F.col("_ew_c")
-    d = with_linear_scan(d, F.when(present, weight * shifted), b, part, order, F.col("_ew_n"), "_ew_m")
-    d = with_linear_scan(d, F.when(present, weight * shifted * shifted), b, part, order, F.col("_ew_n"), "_ew_q")
+    d = with_linear_scan(d, F.when(present, weight * shifted), b, part, order, F.col("_ew_n"), "_ew_m", max_steps)
+    d = with_linear_scan(d, F.when(present, weight * shifted * shifted), b, part, order, F.col("_ew_n"), "_ew_q",
+                         max_steps)
     t = F.col("_ew_n").cast("double")
     sq = F.pow(F.lit(b), 2 * t) + F.lit(a * a / (1 - b * b)) * (1 - F.pow(F.lit(b), 2 * t))
     count = F.col("_ew_n") + 1

@@ -207,7 +207,7 @@ def window_labels(windows: DataFrame, span: int = L.SPAN, horizon: int = HORIZON
     w = Window.partitionBy(*wkeys).orderBy("pos")
     local = windows.withColumn("d", F.when(F.col("pos") < length - horizon, F.col("d")))
     local = with_ewm_mean_std(local, "d", list(wkeys), ["pos"], span, min_periods=span, std_floor=1e-8,
-                              mean="m", std="s")
+                              mean="m", std="s", max_steps=length)
     local = local.withColumn("label", L.classify(F.col("d"), F.col("m"), F.col("s")))
     return (local.withColumn("d_lag_5", F.lag("d", horizon).over(w))
             .withColumn("m_lag_5", F.lag("m", horizon).over(w))

@@ -306,3 +306,19 @@ def test_linear_scan_equals_recursion_across_blocks(spark, decay):
     for r in got.itertuples(index=False):
         w = want[(r.k, r.t)]
         assert abs(r.y - w) <= 1e-9 * max(1.0, abs(w)), (r, w)
+
+
+def test_single_block_scan_equals_blocked_scan(spark):
+    # Made-up short partitions: the one-block path and the blocked path agree.
+    from pyspark.sql import functions as F
+
+    from bookwise.functions.recursive import with_linear_scan
+
+    rng = np.random.default_rng(11)
+    rows = [(k, t, t, float(rng.normal())) for k in range(4) for t in range(47)]
+    df = spark.createDataFrame(rows, "k long, t long, step long, u double")
+    a = with_linear_scan(df, F.col("u"), 0.9, ["k"], ["t"], F.col("step"), "y").toPandas()
+    b = with_linear_scan(df, F.col("u"), 0.9, ["k"], ["t"], F.col("step"), "y", max_steps=47).toPandas()
+    m = a.merge(b, on=["k", "t"])
+    assert len(m) == len(rows)
+    assert np.allclose(m["y_x"], m["y_y"], rtol=1e-12, atol=1e-15)
