@@ -455,6 +455,46 @@ def flow_bars(spark, root):
     return SH.flow_bars(T.read_snapshots(spark, root))
 
 
+# -------------------------------------------------------------- selection
+
+# The bar inputs of the direction model, in order.
+BAR_MANIFEST = """
+# level-1 prices
+open_bid
+high_bid
+low_bid
+close_bid
+open_ask
+high_ask
+low_ask
+close_ask
+# activity
+total_ticks
+meaningful_ticks
+meaningful_ratio
+# book density per 10-second slot
+density_gradient_0_10
+density_gradient_10_20
+density_gradient_20_30
+density_gradient_30_40
+density_gradient_40_50
+density_gradient_50_60
+"""
+
+
+def select_features(spark, root):
+    """Latest bars projected to the model's manifest, complete rows only."""
+    from bookwise.operators import selection as SL
+    chosen = SL.select_features(B.latest_bars(T.read_bars(spark, root)), BAR_MANIFEST)
+    return SL.drop_incomplete(chosen)
+
+
+def head_by_time(spark, root):
+    """The first 1,000 latest bars by minute, the window a backtest starts from."""
+    from bookwise.operators import selection as SL
+    return SL.head_by_time(B.latest_bars(T.read_bars(spark, root)).drop("_day"), 1000)
+
+
 # ------------------------------------------------------ cross-instrument
 
 def align_instruments(spark, root):
