@@ -36,21 +36,28 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
         F.percentile_approx(value, lo_p + hi_p, accuracy).alias("_ap"),
     )
     small = F.col("_n") < 2 * accuracy
-    targets = st.select(key, "_n", "_min", "_max", "_ap", F.explode(F.array(*[
-        F.struct(F.lit(float(q)).alias("q"), F.lit(i).alias("i")) for i, q in enumerate(probs)
-    ])).alias("_t")).select(
-        key, "_n", F.col("_t.q").alias("q"),
-        F.when(small, F.col("_min")).otherwise(F.get("_ap", F.col("_t.i"))).alias("_lo"),
-        F.when(small, F.col("_max")).otherwise(F.get("_ap", F.col("_t.i") + len(probs))).alias("_hi"),
-    ).withColumn("_pos", F.col("q") * (F.col("_n") - 1))
-    targets = targets.withColumn("_r0", F.floor("_pos")).withColumn("_r1", F.ceil("_pos"))
-    tagged = vals.join(bounded_broadcast(targets), key)
-    below = tagged.filter(F.col(value) < F.col("_lo")).groupBy(key, "q").agg(F.count(F.lit(1)).alias("_below"))
-    cand = tagged.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))) \
-        .groupBy(key, "q", value).agg(F.count(F.lit(1)).alias("_c"), F.first("_r0").alias("_r0"),
-                                      F.first("_r1").alias("_r1"), F.first("_pos").alias("_pos"))
-    cand = cand.join(below, [key, "q"], "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
-    w = Window.partitionBy(key, "q").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    k = len(probs)
+    # One row per key with the brackets of all its targets as arrays, so each
+    # value is joined once and expanded only for the brackets it falls in.
+    lo = F.array(*[F.when(small, F.col("_min")).otherwise(F.get("_ap", F.lit(i))) for i in range(k)])
+    hi = F.array(*[F.when(small, F.col("_max")).otherwise(F.get("_ap", F.lit(i + k))) for i in range(k)])
+    brackets = st.select(key, "_n", lo.alias("_lo"), hi.alias("_hi"))
+    tagged = vals.join(bounded_broadcast(brackets), key)
+    below = tagged.groupBy(key).agg(*[
+        F.count_if(F.col(value) < F.get("_lo", F.lit(i))).alias(f"_b{i}") for i in range(k)])
+    inside = F.array_compact(F.array(*[
+        F.when((F.col(value) >= F.get("_lo", F.lit(i))) & (F.col(value) <= F.get("_hi", F.lit(i))), F.lit(i))
+        for i in range(k)]))
+    cand = tagged.select(key, value, F.explode(inside).alias("_i")) \
+        .groupBy(key, "_i", value).agg(F.count(F.lit(1)).alias("_c"))
+    qs = F.array(*[F.lit(float(q)) for q in probs])
+    below_long = below.select(key, F.posexplode(F.array(*[F.col(f"_b{i}") for i in range(k)])).alias("_i", "_below"))
+    ranks = st.select(key, "_n").join(below_long, key) \
+        .withColumn("q", F.get(qs, F.col("_i"))) \
+        .withColumn("_pos", F.col("q") * (F.col("_n") - 1)) \
+        .withColumn("_r0", F.floor("_pos")).withColumn("_r1", F.ceil("_pos"))
+    cand = cand.join(ranks, [key, "_i"])
+    w = Window.partitionBy(key, "_i").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cand = cand.withColumn("_end", F.col("_below") + F.sum("_c").over(w))
     cand = cand.withColumn("_start", F.col("_end") - F.col("_c"))
     hit0 = (F.col("_start") <= F.col("_r0")) & (F.col("_r0") < F.col("_end"))
@@ -61,7 +68,7 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
     )
     res = picked.select(key, "q", (F.col("_v0") + (F.col("_pos") - F.col("_r0")) * (F.col("_v1") - F.col("_v0")))
                         .alias("quantile"))
-    keys = st.select(key, F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q"))
+    keys = st.select(key, F.explode(qs).alias("q"))
     return keys.join(res, [key, "q"], "left")
 
 

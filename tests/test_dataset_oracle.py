@@ -161,3 +161,25 @@ def test_bar_quality_checks(spark, data_dir, scale):
                 pairs.append({"col_a": a, "col_b": c, "corr": r})
     compare(_got(queries.duplicate_feature_check(spark, root)), pd.DataFrame(pairs, columns=["col_a", "col_b", "corr"]),
             ["corr"], keys=("col_a", "col_b"), tol=1e-7)
+
+
+def test_exact_quantiles_on_large_groups(spark):
+    # Made-up values: two groups above the sketch threshold, with ties and nulls, and one tiny group.
+    from pyspark.sql import functions as F
+
+    from bookwise.operators.quantiles import ACCURACY, exact_quantiles
+
+    n = 3 * ACCURACY
+    base = spark.range(n).select(
+        F.when(F.col("id") % 2 == 0, F.lit("a")).otherwise(F.lit("b")).alias("k"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(
+            F.round(F.sin(F.col("id") * 0.37) * 1000 + (F.col("id") % 13), 1)).alias("v"))
+    tiny = spark.createDataFrame([("c", 1.0), ("c", 5.0), ("c", None)], "k string, v double")
+    df = base.unionByName(tiny)
+    probs = [0.001, 0.25, 0.5, 0.75, 0.95, 0.999]
+    got = exact_quantiles(df, "k", "v", probs).toPandas()
+    pdf = df.toPandas()
+    for (k, q), g in got.groupby(["k", "q"]):
+        want = float(np.quantile(pdf.loc[pdf["k"] == k, "v"].dropna().to_numpy(), q))
+        assert abs(float(g["quantile"].iloc[0]) - want) <= 1e-9 * max(1.0, abs(want)), (k, q)
+    assert len(got) == 3 * len(probs)
