@@ -4,10 +4,10 @@ tick-to-minute aggregations.
 Ticks are depth snapshots with repeated ``(feed_id, seq)`` counted once, as the
 earliest-landed copy. ``tick_frame`` projects only the per-tick values a query
 needs (so the shuffle carries a few doubles, not the level lists), then
-hash-partitions by ``(feed_id, block)`` where a block is an hour of
+hash-partitions by ``(feed_id, block)`` where a block is five minutes of
 ``received_at``. That one shuffle serves the de-duplication, every ordered scan
 (previous tick, running sums) and every per-minute aggregate, because a minute
-never straddles a block. A hot feed is spread over its hours instead of landing
+never straddles a block. A hot feed is spread over its blocks instead of landing
 in one task.
 """
 
@@ -23,7 +23,10 @@ from bookwise.functions.book import bad_level_reason, flat_level_columns, level_
 from bookwise.operators.dims import with_instrument_attrs
 from bookwise.operators.scans import with_position, with_previous, with_running_sum, with_trailing_rows
 
-BLOCK_SECONDS = 3600
+# Ticks are scanned in blocks of this many seconds per feed: short enough that
+# a hot feed spreads over many tasks, a whole number of minutes so no minute or
+# slot straddles a block.
+BLOCK_SECONDS = 300
 # Consecutive bucket numbers scanned together when rolling VPIN over buckets.
 BUCKET_BLOCK = 4096
 ORDER = ["received_at", "seq"]
