@@ -73,11 +73,18 @@ def featured_windows(spark: SparkSession, root: str, holdout: float = D.HOLDOUT)
     seg = with_segments(bars, keys=SPLIT_KEYS)
     # Per-minute features feed both the windows and the join back; window rows
     # feed both the length count and the filter. Each is computed once.
-    feats = cut(minute_features(seg, T.read_instruments(spark, root)))
-    windows = D.sliding_windows(feats, seg_keys=SPLIT_KEYS, carry=["d"])
-    labelled = D.window_labels(windows, wkeys=WKEYS)
-    rows = labelled.drop("d").join(feats.drop("segment", "d"), ["feed_id", "split", "minute"])
-    rows = cut(D.trim_window_rows(rows, D.FEATURES, wkeys=WKEYS))
+    feats = minute_features(seg, T.read_instruments(spark, root))
+    # Whether a minute's own features are all present travels with the window
+    # rows, so trimming needs no features; the wide per-minute features are
+    # joined only to the rows that survive it.
+    feats = cut(feats.withColumn("_minute_ok", D.complete_flag(
+        [c for c in D.FEATURES if c not in D.WINDOW_FEATURES])))
+    windows = D.sliding_windows(feats, seg_keys=SPLIT_KEYS, carry=["d", "_minute_ok"])
+    labelled = D.window_labels(windows, wkeys=WKEYS).withColumn("_flag", F.when(F.col("_minute_ok"), F.lit(1.0)))
+    kept = D.trim_window_rows(labelled, [*D.WINDOW_FEATURES, "_flag"], wkeys=WKEYS)
+    rows = kept.drop("d", "_minute_ok", "_flag").join(feats.drop("segment", "d", "_minute_ok"),
+                                                       ["feed_id", "split", "minute"])
+    rows = cut(rows)
     lengths = rows.groupBy(*WKEYS).agg(F.count(F.lit(1)).cast("int").alias("length"))
     keep = D.uniform_windows(lengths)
     return rows.join(keep.select(*WKEYS), list(WKEYS), "left_semi")
