@@ -95,9 +95,10 @@ def fit_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") ->
     null text or language teach nothing; other columns are ignored.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+    # One row per language, like the profiles themselves, so it travels to the texts.
     share = rows.groupBy("lang").agg((F.lit(float(TEXTS_PER_LANGUAGE)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
+    sample = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -113,8 +113,7 @@ def _draw_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
     ).otherwise(got))
     partial = docs.select("key", "block", chosen["draws"].alias("only"))
 
-    passes = sources.select("key", "passes").join(sums.select("key", "block", "nth", "deck", "end", "rest"), "key")
-    passes = passes.join(partial, ["key", "block"], "left")
+    passes = sums.join(sources.select("key", "passes"), "key").join(partial, ["key", "block"], "left")
     extra = F.when((F.col("end") <= F.col("rest")) | F.col("only").isNotNull(), 1).otherwise(0)
     drawn = passes.withColumn("times", F.col("passes") + extra).where("times > 0")
     drawn = drawn.select("*", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("pass"))
@@ -164,11 +163,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes:
         passes = min(max_passes, int(target // row["words"])) if row["words"] else 0
         rest = round(target) - passes * row["words"]
         table.append((row["key"], row["words"], target, ceil(row["docs"] / BLOCK), passes, max(0, rest)))
-    sources = spark.createDataFrame(table, "key string, source_size long, target double, blocks long, passes int, rest long")
+    # It came through the driver process as one row per source, so every task can hold it.
+    sources = F.broadcast(spark.createDataFrame(
+        table, "key string, source_size long, target double, blocks long, passes int, rest long"))
 
-    drawn = cut(_draw_blocks(rows, sources.select("key", "blocks", "passes", "rest")))
+    drawn = cut(_draw_blocks(rows, sources))
     dealt = cut(_deal(drawn, seed).groupBy("key", "block").agg(F.collect_list(F.struct("shard", "only")).alias("copies")))
-    placed = keyed.join(sources.select("key", "source_size", "target", "blocks"), "key")
+    placed = keyed.join(sources, "key")
     placed = placed.withColumn("block", F.pmod("draw", "blocks")).join(dealt, ["key", "block"], "left")
     mine = F.filter("copies", lambda c: c["only"].isNull() | F.array_contains(c["only"], F.col("draw")))
     shards = F.coalesce(F.transform(mine, lambda c: c["shard"]), F.array().cast("array<long>"))
