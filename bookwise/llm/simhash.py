@@ -178,7 +178,9 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, crowded: in
         a, b = spanning_links(bucket["fingerprint"].to_numpy().view(np.uint64), max_bits)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return entries.groupBy("bucket").applyInPandas(search, "a long, b long")
+    # Few bytes but much work: as many tasks as any shuffle has, whatever adaptive execution would merge them to.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return entries.repartition(tasks, "bucket").groupBy("bucket").applyInPandas(search, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
