@@ -79,20 +79,21 @@ class UrlFilter:
         chosen = labelled.orderBy(F.xxhash64("url"), "url").limit(LABELLED)
         rows = cut(_lexical(chosen).withColumn("blocked", (F.col("verdict") == "block").cast("double")))
         self.total, self.blocked = rows.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
-        suffixes = rows.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("blocked").alias("bad"))
+        # Both verdicts weigh the same, however many URLs the rules give to each.
+        share = F.when(F.col("blocked") == 1, self.blocked).otherwise(self.total - self.blocked)
+        rows = rows.withColumn("weight", self.total / 2 / share)
+        suffixes = rows.groupBy("suffix").agg(
+            F.count("*").alias("n"), F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("blocked")).alias("bad"))
         self.suffixes = cut(suffixes.orderBy(F.desc("n"), "suffix").limit(SUFFIXES))
         self.model: GBTClassificationModel | None = None
         if 0 < self.blocked < self.total:
-            trees = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, seed=1)
+            trees = GBTClassifier(featuresCol="features", labelCol="blocked", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=1)
             self.model = trees.fit(self._features(rows))
 
     def _features(self, lexical: DataFrame) -> DataFrame:
-        overall = self.blocked / max(self.total, 1)
-        known = lexical.join(F.broadcast(self.suffixes), "suffix", "left")
-        n = F.coalesce("n", F.lit(0))
-        known = known.withColumns({
-            "suffix_rate": (F.coalesce("bad", F.lit(0.0)) + overall) / (n + 1), "suffix_share": n / max(self.total, 1),
-        })
+        known = self.suffixes.select(
+            "suffix", ((F.col("bad") + 0.5) / (F.col("weight") + 1)).alias("suffix_rate"), (F.col("n") / self.total).alias("suffix_share"))
+        known = lexical.join(F.broadcast(known), "suffix", "left").fillna({"suffix_rate": 0.5, "suffix_share": 0.0})
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
 
     def judge(self, urls: DataFrame) -> DataFrame:
