@@ -25,11 +25,11 @@ RULES = (
 
 # URLs that the trees are fitted on, at most: the first of those with a rule by a hash.
 LABELLED = 20_000
-# Host suffixes with statistics of their own, at most; the rarer ones share the overall rate.
+# Host suffixes with statistics of their own, at most; the rarer ones count as neutral.
 SUFFIXES = 256
 TREES, DEPTH = 20, 4
 
-FEATURES = ["length", "depth", "digits", "entropy", "parameters", "labels", "suffix_rate", "suffix_share"]
+FEATURES = ["length", "depth", "digits", "entropy", "parameters", "labels", "suffix_rate"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -91,9 +91,8 @@ class UrlFilter:
             self.model = trees.fit(self._features(rows))
 
     def _features(self, lexical: DataFrame) -> DataFrame:
-        known = self.suffixes.select(
-            "suffix", ((F.col("bad") + 0.5) / (F.col("weight") + 1)).alias("suffix_rate"), (F.col("n") / self.total).alias("suffix_share"))
-        known = lexical.join(F.broadcast(known), "suffix", "left").fillna({"suffix_rate": 0.5, "suffix_share": 0.0})
+        rates = self.suffixes.select("suffix", ((F.col("bad") + 0.5) / (F.col("weight") + 1)).alias("suffix_rate"))
+        known = lexical.join(F.broadcast(rates), "suffix", "left").fillna({"suffix_rate": 0.5})
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
 
     def judge(self, urls: DataFrame) -> DataFrame:
