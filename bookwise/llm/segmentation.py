@@ -37,7 +37,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 # characters at most and its path weights fit a double.
 _UNIT = re.compile(r" {0,64}[^ \n]{1,64}| {1,64}|\n")
 _SCALE = 5.0  # nats a character by which path weights are lifted, so that products stay in range
-_BATCH = 1 << 20  # characters segmented at a time
+_BATCH = 1 << 18  # characters segmented at a time
 _CERTAIN = 1e-9  # what is left of a unit's probability when it has no other segmentation
 _P = np.uint64(0x9E3779B97F4A7C15)
 

@@ -15,19 +15,29 @@ from bookwise.llm import language, mixing, quality, segmentation, simhash
 from bookwise.session import job_dir
 from bookwise.sources.tables import table_path
 
+# Rows that a Python worker gets at once. Documents are long, and the workers live through all stages.
+BATCH_ROWS = 1000
+
+
+def _bounded(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; a missing ``lang`` is filled in."""
+    _bounded(spark)
     return language.keep_identified(docs, language.fit_profiles(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that resampling towards the good labelled ones keeps."""
+    _bounded(spark)
     return quality.keep_drawn(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    _bounded(spark)
     return simhash.keep_one_of_each(docs)
 
 
@@ -38,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sampled segmentations of every document of the mix."""
+    _bounded(spark)
     return segmentation.sample_segmentations(docs, segmentation.default_vocabulary())
 
 
