@@ -119,7 +119,8 @@ def identify(text: Column, profiles: Profiles) -> Column:
     def nearest(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([profiles.nearest(t) for t in texts], columns=["lang", "score"])
 
-    return nearest(text)
+    # Declared nondeterministic so that a filter on the result doesn't rank every text a second time.
+    return nearest.asNondeterministic()(text)
 
 
 def predict_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -81,7 +81,7 @@ class UrlFilter:
         self.total, self.blocked = rows.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
         # Both verdicts weigh the same, however many URLs the rules give to each.
         share = F.when(F.col("blocked") == 1, self.blocked).otherwise(self.total - self.blocked)
-        rows = rows.withColumn("weight", self.total / 2 / share)
+        rows = rows.withColumn("weight", self.total / 2 / F.greatest(share, F.lit(1.0)))
         suffixes = rows.groupBy("suffix").agg(
             F.count("*").alias("n"), F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("blocked")).alias("bad"))
         self.suffixes = cut(suffixes.orderBy(F.desc("n"), "suffix").limit(SUFFIXES))
