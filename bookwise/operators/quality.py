@@ -126,10 +126,6 @@ def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return agg.select("col_a", "col_b", F.when(ok, F.col("_corr")).alias("corr"))
 
 
-def duplicate_feature_check(df: DataFrame, cols: Sequence[str], limit: float = 0.99999,
-                            max_cols: int = 150) -> DataFrame:
-    """Column pairs with absolute correlation above ``limit``; skipped beyond ``max_cols`` columns."""
-    checked = _checked(cols)
-    if len(checked) >= max_cols:
-        raise ValueError(f"{len(checked)} columns exceed the pairwise check limit of {max_cols}")
-    return pair_correlations(df, checked).filter(F.abs(F.col("corr")) > limit)
+def duplicate_feature_check(df: DataFrame, cols: Sequence[str], limit: float = 0.99999) -> DataFrame:
+    """Column pairs with absolute correlation above ``limit``."""
+    return pair_correlations(df, _checked(cols)).filter(F.abs(F.col("corr")) > limit)

@@ -28,7 +28,14 @@ TICK_COLUMNS = ["instrument", "feed_id", "seq", "received_at", "source_time", "d
 
 
 def _out(spark: SparkSession, job: str, root: str) -> str:
-    return job_dir(spark, f"{job}/{TR.fingerprint(input=os.path.abspath(root))}")
+    return job_dir(spark, f"{job}/{TR.fingerprint(input=os.path.abspath(root), state=store.state_of(spark, root))}")
+
+
+def saved_scaler(spark: SparkSession, root: str, params: DataFrame) -> DataFrame:
+    """Save scaler parameters beside the other results of ``root`` and return the saved table."""
+    path = os.path.join(_out(spark, "scaler", root), "params")
+    store.save_scaler(params, path)
+    return store.load_scaler(spark, path)
 
 
 # ------------------------------------------------------------ tick ingest
@@ -39,14 +46,14 @@ def ingest_snapshots(snapshots: DataFrame, tick_path: str, quarantine_path: str)
     Rows repeating a ``(feed_id, seq)`` are stored once as the earliest-landed
     copy. Bad rows (NaN or non-positive prices, NaN or negative sizes in the
     first ten levels) go to the quarantine table with their reason. Keys
-    already stored are skipped, so a rerun appends nothing and earlier days
+    already in either table are skipped, so a rerun appends nothing and earlier days
     are never rewritten.
     """
     rows = TK.ingest_rows(snapshots)
     good = rows.filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
     bad = rows.filter(F.col("reason").isNotNull()).select(*TICK_COLUMNS, "reason")
-    store.append_new(good, tick_path, ["feed_id", "seq"], ["date", "instrument"])
-    store.append_new(bad, quarantine_path, ["feed_id", "seq"], ["date"])
+    store.append_new(good, tick_path, ["feed_id", "seq"], ["date", "instrument"], also=quarantine_path)
+    store.append_new(bad, quarantine_path, ["feed_id", "seq"], ["date"], also=tick_path)
     return snapshots.sparkSession.read.parquet(tick_path)
 
 
@@ -74,7 +81,8 @@ def backfill_bars(snapshots: DataFrame, bar_path: str, start: str, end: str) ->
     The first tick in range of each feed compares with the feed's last tick
     before ``start`` (found by one aggregate over the earlier rows), so
     meaningful-tick counts match a full rebuild. Only the days in range are
-    replaced.
+    replaced. Each of them also gets a row without a feed, so a day that no
+    longer has bars loses its old ones; readers leave that row out.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     inside = snapshots.filter((F.col("received_at") >= lo) & (F.col("received_at") < hi))
@@ -95,8 +103,10 @@ def backfill_bars(snapshots: DataFrame, bar_path: str, start: str, end: str) ->
         F.count_if("meaningful").alias("meaningful_ticks"),
         *TK._ohlc("bid"), *TK._ohlc("ask"),
     ).filter(F.col("total_ticks") >= 2).withColumn("meaningful_ratio", F.col("meaningful_ticks") / F.col("total_ticks"))
-    write_minute_bars(TK.with_feed_instrument(bars, snapshots).select(*TK.BAR_COLUMNS), bar_path)
-    out = snapshots.sparkSession.read.parquet(bar_path)
+    rebuilt = TK.with_feed_instrument(bars, snapshots).select(*TK.BAR_COLUMNS)
+    days = F.sequence(F.to_date(lo), F.to_date(hi - F.expr("INTERVAL 1 MICROSECOND")))
+    marks = snapshots.sparkSession.range(1).select(F.explode(days).alias("day")).select(F.col("day").cast("timestamp").alias("minute"))
+    out = write_minute_bars(rebuilt.unionByName(marks, allowMissingColumns=True), bar_path).filter("feed_id IS NOT NULL")
     return out.filter((F.col("minute") >= lo) & (F.col("minute") < hi)).select(*TK.BAR_COLUMNS)
 
 
@@ -114,6 +124,24 @@ def feed_health_check(deliveries: DataFrame, feeds: DataFrame, instruments: Data
     return verdicts
 
 
+def reconcile_capture(spark: SparkSession, root: str) -> DataFrame:
+    """Flushed ticks against delivered files per feed and minute, naming the minutes where one lacks the other.
+
+    Ticks are stored by day and instrument and read back, as the capture keeps them.
+    """
+    path = os.path.join(_out(spark, "reconcile", root), "captured")
+    captured = T.read_snapshots(spark, root).withColumn("date", F.to_date("received_at"))
+    store.overwrite_partitions(captured, path, ["date", "instrument"])
+    flushed = TK.min_tick_gate(spark.read.parquet(path))
+    ticks = flushed.groupBy("feed_id", F.col("flush_minute").alias("minute")).agg(F.count("*").alias("ticks"))
+    files = H.valid_files(H.delivery_catalog(T.read_deliveries(spark, root)))
+    files = files.join(T.read_feeds(spark, root).select("feed_id", "host", "instrument"), ["host", "instrument"])
+    files = files.groupBy("feed_id", "minute").agg(F.count("*").alias("files"))
+    both = ticks.join(files, ["feed_id", "minute"], "full").fillna(0, ["ticks", "files"])
+    status = F.when(F.col("files") == 0, "file_missing").when(F.col("ticks") == 0, "ticks_missing").otherwise("matched")
+    return both.select("feed_id", "minute", "ticks", "files", status.alias("status"))
+
+
 def write_verdicts(verdicts: DataFrame, path: str) -> DataFrame:
     store.overwrite_partitions(verdicts.withColumn("date", F.to_date("minute")), path, ["date"])
     return verdicts.sparkSession.read.parquet(path).select("host", "minute", "status", "files", "missing")

@@ -121,6 +121,14 @@ def delta_history(spark, root):
     return out.select("feed_id", "minute", "d_lag_5", "m_lag_5", "s_lag_5", "d_lag_5_diff")
 
 
+def drop_lookahead(spark, root):
+    """Every bar with its past label history and target, without the columns that know its future."""
+    from bookwise.operators.selection import drop_lookahead as drop
+    history = ["d_lag_5", "m_lag_5", "s_lag_5", "d_lag_5_diff"]
+    rows = L.delta_history(_labelled(spark, root)).withColumnRenamed("label", "target")
+    return drop(rows).select("feed_id", "minute", *T.BAR_NUMERIC, *history, "target")
+
+
 def lagged_labels(spark, root):
     return L.lagged_labels(_labelled(spark, root))
 
@@ -155,7 +163,7 @@ def clean_quotes(spark, root):
     mid = (F.col("close_ask") + F.col("close_bid")) / 2
     rel = F.when(mid != 0, (F.col("close_ask") - F.col("close_bid")) / mid)
     return latest.select("feed_id", "minute", rel.alias("rel")).filter(F.col("rel").isNull() | (F.col("rel") >= 0)) \
-        .select("feed_id", "minute", F.least(F.col("rel"), F.lit(1e-3)).alias("rel_capped"))
+        .select("feed_id", "minute", F.when(F.col("rel") > 1e-3, 1e-3).otherwise(F.col("rel")).alias("rel_capped"))
 
 
 def trim_warmup(spark, root):
@@ -367,13 +375,15 @@ def _train_bars(spark, root):
 
 
 def fit_scaler(spark, root):
+    """Robust scaling parameters of all bars, saved for later scoring runs and read back."""
     from bookwise.operators import dataset as D
-    return D.fit_scaler(_train_bars(spark, root))
+    from bookwise.plans import jobs
+    return jobs.saved_scaler(spark, root, D.fit_scaler(B.latest_bars(T.read_bars(spark, root))))
 
 
 def fit_scaler_approx(spark, root):
     from bookwise.operators import dataset as D
-    return D.fit_scaler_approx(_train_bars(spark, root))
+    return D.fit_scaler_approx(B.latest_bars(T.read_bars(spark, root)))
 
 
 def apply_scaler(spark, root):
@@ -396,7 +406,7 @@ def one_hot_labels(spark, root):
 
 def window_features(spark, root):
     from bookwise.plans import training as TR
-    return TR.featured_windows(spark, root)
+    return TR.featured_windows(spark, root, uniform=False)
 
 
 def build_samples(spark, root):

@@ -244,7 +244,7 @@ CLEAN_QUOTES = f"""
 WITH {BARS_CTE},
 r AS (SELECT feed_id, minute, CASE WHEN (close_ask + close_bid) / 2 <> 0
                                    THEN (close_ask - close_bid) / ((close_ask + close_bid) / 2) END AS rel FROM latest)
-SELECT feed_id, minute, least(rel, 0.001) AS rel_capped FROM r WHERE rel IS NULL OR rel >= 0
+SELECT feed_id, minute, CASE WHEN rel > 0.001 THEN 0.001 ELSE rel END AS rel_capped FROM r WHERE rel IS NULL OR rel >= 0
 """
 
 COMPLETE = " AND ".join(
@@ -324,12 +324,9 @@ SCALED = [("meaningful_ratio", "meaningful_ratio")] + [
 
 FIT_SCALER = f"""
 WITH {BARS_CTE},
-r AS (SELECT *, row_number() OVER (PARTITION BY feed_id ORDER BY minute DESC) AS from_end,
-             floor(0.10 * count(*) OVER (PARTITION BY feed_id)) AS k FROM latest),
-train AS (SELECT * FROM r WHERE NOT (k > 0 AND from_end <= k)),
 q AS ({" UNION ALL ".join(
     f"SELECT '{name}' AS feature, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, "
-    f"quantile_cont(v, 0.75) AS q75 FROM (SELECT CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END AS v FROM train)"
+    f"quantile_cont(v, 0.75) AS q75 FROM (SELECT CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END AS v FROM latest)"
     for name, expr in SCALED)})
 SELECT feature, q50 AS center, CASE WHEN q75 - q25 IS NULL OR q75 - q25 = 0 THEN 1.0 ELSE q75 - q25 END AS scale FROM q
 """

@@ -46,8 +46,9 @@ def minute_features(bars: DataFrame, instruments: DataFrame, keys: Sequence[str]
     cols = {"d": F.lead("close_bid", horizon).over(w) - F.col("open_ask")}
     for name, (x, period) in angle.items():
         a = x.cast("double") * F.lit(2 * math.pi / period)
-        cols[f"{name}_sin"] = F.sin(a)
-        cols[f"{name}_cos"] = F.cos(a)
+        # Instruments that never close have no session minute; the model sees them at the circle's centre.
+        cols[f"{name}_sin"] = F.coalesce(F.sin(a), F.lit(0.0)) if name == "session" else F.sin(a)
+        cols[f"{name}_cos"] = F.coalesce(F.cos(a), F.lit(0.0)) if name == "session" else F.cos(a)
     for c in ("total_ticks", "meaningful_ticks"):
         lg = F.log1p(F.col(c).cast("double"))
         cols[f"{c}_log"] = lg
@@ -62,13 +63,19 @@ def minute_features(bars: DataFrame, instruments: DataFrame, keys: Sequence[str]
     cols["hl"] = F.when(F.try_divide(mid["high"], mid["low"]) > 0, F.log(F.try_divide(mid["high"], mid["low"])))
     cols["oc"] = F.when(F.try_divide(mid["close"], mid["open"]) > 0, F.log(F.try_divide(mid["close"], mid["open"])))
     cols["spr"] = F.try_divide(F.col("close_ask") - F.col("close_bid"), mid["close"])
-    plain = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in ["meaningful_ratio", *T.GRADIENTS]]
+    # A missing gradient takes the last known one of its segment, so it costs no window.
+    known = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = [F.when(~F.isnan("meaningful_ratio"), F.col("meaningful_ratio")).alias("meaningful_ratio")]
+    plain += [F.last(F.when(~F.isnan(c), F.col(c)), ignorenulls=True).over(known).alias(c) for c in T.GRADIENTS]
     return df.select(*keys, "segment", "minute", *T.BAR_PRICES, "total_ticks", "meaningful_ticks", *plain,
                      *[v.alias(k) for k, v in cols.items()])
 
 
-def featured_windows(spark: SparkSession, root: str, holdout: float = D.HOLDOUT) -> DataFrame:
-    """Trimmed, modal-length window rows with all 47 features and the window-local label (unscaled)."""
+def featured_windows(spark: SparkSession, root: str, holdout: float = D.HOLDOUT, uniform: bool = True) -> DataFrame:
+    """Trimmed window rows with all 47 features and the window-local label (unscaled).
+
+    With ``uniform`` only windows of the commonest length stay, as samples need them.
+    """
     bars = D.chrono_split(latest_bars(T.read_bars(spark, root)).drop("_day"), holdout)
     seg = with_segments(bars, keys=SPLIT_KEYS)
     # Per-minute features feed both the windows and the join back; window rows
@@ -84,6 +91,8 @@ def featured_windows(spark: SparkSession, root: str, holdout: float = D.HOLDOUT)
     kept = D.trim_window_rows(labelled, [*D.WINDOW_FEATURES, "_flag"], wkeys=WKEYS)
     rows = kept.drop("d", "_minute_ok", "_flag").join(feats.drop("segment", "d", "_minute_ok"),
                                                        ["feed_id", "split", "minute"])
+    if not uniform:
+        return rows
     rows = cut(rows)
     lengths = rows.groupBy(*WKEYS).agg(F.count(F.lit(1)).cast("int").alias("length"))
     keep = D.uniform_windows(lengths)

@@ -21,31 +21,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` replacing only the partitions it contains."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        mode = "overwrite" if _exists(spark, path) else "errorifexists"
-        df.write.mode(mode).partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> DataFrame:
-    """Append rows whose ``keys`` are not yet stored; returns what was appended.
+def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str], also: str | None = None) -> DataFrame:
+    """Append rows whose ``keys`` are stored neither here nor in the table ``also``; returns what was appended.
 
     Existing partitions are never rewritten, so earlier days stay as they are,
     and a rerun on the same input appends nothing.
     """
-    spark = df.sparkSession
-    fresh = df
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys)
-        fresh = df.join(stored, keys, "left_anti")
+    spark, fresh = df.sparkSession, df
+    for stored in filter(None, (path, also)):
+        if _exists(spark, stored):
+            fresh = fresh.join(spark.read.parquet(stored).select(*keys), keys, "left_anti")
     fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
     return fresh
 
 
+def state_of(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of everything in a folder, so results can be tied to their input's content."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(
+        (f.getPath().getName(), fs.getContentSummary(f.getPath()).getLength(), f.getModificationTime()) for f in fs.listStatus(folder)
+    )
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back, cutting its lineage.
 

@@ -105,7 +105,7 @@ def test_apply_scaler(spark, data_dir, scale):
     compare(_got(queries.apply_scaler(spark, root)), want, list(feats), tol=1e-9)
     approx = _got(queries.fit_scaler_approx(spark, root)).set_index("feature")
     for name, x in feats.items():
-        v = np.sort(x[train].dropna().to_numpy())
+        v = np.sort(x.dropna().to_numpy())
         n = len(v)
         row = approx.loc[name]
 
