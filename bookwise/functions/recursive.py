@@ -15,33 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-TOLERANCE = 1e-18
-
-
-def horizon(decay: float, tol: float = TOLERANCE) -> int:
-    """Rows after which ``decay ** rows`` is below ``tol``."""
-    return int(math.ceil(math.log(tol) / math.log(decay)))
-
-
 # Linear recurrences as window sums.
 #
 # Every smoother here is a linear recurrence y_t = b * y_(t-1) + u_t, so
 # y_t = sum over i <= t of b^(t-i) u_i. Writing b^(t-i) = b^r_t * b^(-r_i)
 # turns the within-block part into a running SUM, which Spark evaluates
-# natively; blocks of K steps keep b^(-r) under 1e12. What earlier blocks
-# contribute is carried from the previous J blocks through RANGE frames on the
-# block number (J * K steps reach past the 1e-18 horizon). The work is O(1)
-# per row, with no collected arrays and no lambdas, and equals the recursion
-# to far below double rounding.
+# natively; blocks of K steps keep b^(-r) under 1e12. Blocks are summed in the
+# same way within runs of RUN blocks, whose b^(-K r) stays in a double's range,
+# and whole runs are carried from the two before: everything older is below the
+# smallest double, so nothing that the recursion still knows is forgotten. The
+# work is O(1) per row, with no collected arrays and no lambdas.
 
 SCALE_LIMIT = 1e12
+RUN = 20
 
 
-def scan_blocks(decay: float, tol: float = TOLERANCE) -> tuple[int, int]:
-    """Block length K (``decay ** -K <= 1e12``) and how many earlier blocks J reach the horizon."""
-    k = max(1, int(math.floor(math.log(1.0 / SCALE_LIMIT) / math.log(decay))))
-    j = int(math.ceil(horizon(decay, tol) / k)) + 1
-    return k, j
+def scan_block(decay: float) -> int:
+    """Block length K with ``decay ** -K <= 1e12``."""
+    return max(1, int(math.floor(math.log(1.0 / SCALE_LIMIT) / math.log(decay))))
 
 
 def with_linear_scan(df: DataFrame, u: Column, decay: float, part: Sequence[str], order: Sequence[str],
@@ -54,7 +45,7 @@ def with_linear_scan(df: DataFrame, u: Column, decay: float, part: Sequence[str]
     When the caller knows no partition exceeds ``max_steps`` steps and that
     fits one block, the whole partition is one block and nothing is carried.
     """
-    k_len, j_max = scan_blocks(decay)
+    k_len = scan_block(decay)
     if max_steps is not None and max_steps <= k_len:
         x = df.withColumn("_scan_s", step.cast("long"))
         cum = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order]) \
@@ -70,14 +61,21 @@ def with_linear_scan(df: DataFrame, u: Column, decay: float, part: Sequence[str]
         .rowsBetween(Window.unboundedPreceding, 0)
     x = x.withColumn("_scan_in", F.sum(F.col("_scan_u") * F.pow(F.lit(decay), -F.col(r))).over(within))
     x = x.withColumn("_scan_end", F.col("_scan_u") * F.pow(F.lit(decay), F.lit(k_len - 1) - F.col(r)))
-    by_block = Window.partitionBy(*part).orderBy(blk)
-    carry = F.lit(0.0)
-    for j in range(1, j_max + 1):
-        prior = F.sum("_scan_end").over(by_block.rangeBetween(-j, -j))
-        carry = carry + F.lit(decay ** (k_len * (j - 1))) * F.coalesce(prior, F.lit(0.0))
+    x = x.withColumn("_scan_run", F.floor(F.col(blk) / F.lit(RUN))).withColumn("_scan_b", F.col(blk) % RUN)
+
+    def faded(blocks: Column) -> Column:
+        return F.pow(F.lit(decay**k_len), blocks)
+
+    earlier = Window.partitionBy(*part, "_scan_run").orderBy("_scan_b").rangeBetween(Window.unboundedPreceding, -1)
+    in_run = F.sum(F.col("_scan_end") * faded(-F.col("_scan_b"))).over(earlier)
+    carry = F.coalesce(in_run * faded(F.col("_scan_b") - 1), F.lit(0.0))
+    runs = Window.partitionBy(*part).orderBy("_scan_run")
+    for j in (1, 2):
+        whole = F.sum(F.col("_scan_end") * faded(RUN - 1 - F.col("_scan_b"))).over(runs.rangeBetween(-j, -j))
+        carry = carry + F.coalesce(whole * faded(F.col("_scan_b") + RUN * (j - 1)), F.lit(0.0))
     value = F.pow(F.lit(decay), F.col(r) + 1) * carry + F.pow(F.lit(decay), F.col(r)) * F.col("_scan_in")
     x = x.withColumn(out, F.when(F.col("_scan_s") >= 0, value))
-    return x.drop("_scan_s", "_scan_u", blk, r, "_scan_in", "_scan_end")
+    return x.drop("_scan_s", "_scan_u", blk, r, "_scan_in", "_scan_end", "_scan_run", "_scan_b")
 
 
 def _steps(x: str, part: Sequence[str], order: Sequence[str]) -> Column:
@@ -89,11 +87,12 @@ def _steps(x: str, part: Sequence[str], order: Sequence[str]) -> Column:
 def with_ewm_mean_std(df: DataFrame, x: str, part: Sequence[str], order: Sequence[str], span: float,
                       min_periods: int, std_floor: float | None = 1e-8, mean: str = "ewm_mean",
                       std: str = "ewm_std", max_steps: int | None = None) -> DataFrame:
-    """``ewm_mean_std`` as two linear scans: the mean, and the second moment about the partition's first value.
+    """Exponential mean and bias-corrected std as two linear scans.
 
     With weights ``w`` (the first value ``b^t``, value i ``a b^(t-i)``, summing
-    to one), ``var = sum(w x^2) - m^2``; shifting by the first value keeps that
-    difference well conditioned.
+    to one), the weighted variance follows ``v = b (v + a (x - m)^2)``, where ``m``
+    is the mean before ``x``. All its terms are positive, so a small variance
+    is never the difference of large numbers.
     """
     a = 2.0 / (span + 1.0)
     b = 1.0 - a
@@ -105,18 +104,19 @@ def with_ewm_mean_std(df: DataFrame, x: str, part: Sequence[str], order: Sequenc
     weight = F.when(F.col("_ew_n") == 0, F.lit(1.0)).otherwise(F.lit(a))
     shifted = F.col(x) - F.col("_ew_c")
     d = with_linear_scan(d, F.when(present, weight * shifted), b, part, order, F.col("_ew_n"), "_ew_m", max_steps)
-    d = with_linear_scan(d, F.when(present, weight * shifted * shifted), b, part, order, F.col("_ew_n"), "_ew_q",
-                         max_steps)
+    before = F.lag("_ew_m").over(Window.partitionBy(*part).orderBy(*[F.col(c) for c in order]))
+    apart = F.when(present & (F.col("_ew_n") > 0), shifted - before)
+    d = d.withColumn("_ew_d", apart)
+    d = with_linear_scan(d, a * b * F.col("_ew_d") * F.col("_ew_d"), b, part, order, F.col("_ew_n"), "_ew_q", max_steps)
     t = F.col("_ew_n").cast("double")
     sq = F.pow(F.lit(b), 2 * t) + F.lit(a * a / (1 - b * b)) * (1 - F.pow(F.lit(b), 2 * t))
     count = F.col("_ew_n") + 1
     ready = count >= F.lit(min_periods)
-    var = F.greatest(F.col("_ew_q") - F.col("_ew_m") * F.col("_ew_m"), F.lit(0.0))
-    s = F.when(ready & (count >= 2), F.sqrt(var / (1 - sq)))
+    s = F.when(ready & (count >= 2), F.sqrt(F.col("_ew_q") / (1 - sq)))
     if std_floor is not None:
         s = F.when(s.isNotNull(), F.greatest(s, F.lit(std_floor)))
     d = d.withColumn(mean, F.when(ready, F.col("_ew_m") + F.col("_ew_c"))).withColumn(std, s)
-    return d.drop("_ew_n", "_ew_c", "_ew_m", "_ew_q")
+    return d.drop("_ew_n", "_ew_c", "_ew_m", "_ew_d", "_ew_q")
 
 
 def with_ewm_mean(df: DataFrame, x: str, part: Sequence[str], order: Sequence[str], span: float,

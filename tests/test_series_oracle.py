@@ -286,11 +286,11 @@ def test_linear_scan_equals_recursion_across_blocks(spark, decay):
     # Made-up series: random inputs, some skipped steps (u = 0, same step), three partitions.
     from pyspark.sql import functions as F
 
-    from bookwise.functions.recursive import scan_blocks, with_linear_scan
+    from bookwise.functions.recursive import scan_block, with_linear_scan
 
     rng = np.random.default_rng(5)
     rows, want = [], {}
-    k_len, _ = scan_blocks(decay)
+    k_len = scan_block(decay)
     for key in range(3):
         y, step = 0.0, -1
         for t in range(int(k_len * 4.5) + key * 7):
