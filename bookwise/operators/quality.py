@@ -101,8 +101,8 @@ def outlier_check(df: DataFrame, cols: Sequence[str], abs_max: float = 7.0, tail
     return out.filter((F.col("max_abs") > abs_max) | (F.col("tail_ratio") > tail_ratio))
 
 
-def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every column pair over rows where both are present.
+def pair_correlations(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Pearson correlation of every column pair over rows where both are present, within each group ``by``.
 
     Each row is unfolded into one entry per pair holding both values, and the
     entries are aggregated per pair (partially on each partition first), so
@@ -111,21 +111,49 @@ def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     share a row are absent.
     """
     names = F.array(*[F.lit(c) for c in cols])
-    vals = df.select(F.array(*[_clean(c) for c in cols]).alias("_v"))
-    firsts = vals.select("_v", F.posexplode("_v").alias("_i", "x"))
+    vals = df.select(*by, F.array(*[_clean(c) for c in cols]).alias("_v"))
+    firsts = vals.select(*by, "_v", F.posexplode("_v").alias("_i", "x"))
     # Pair (i, j) for every j after i: the pairs come from the data, not from one expression per pair.
     long = firsts.filter(F.col("_i") < len(cols) - 1) \
-        .select("_i", "x", "_v", F.explode(F.sequence(F.col("_i") + 1, F.lit(len(cols) - 1))).alias("_j")) \
-        .select(F.get(names, F.col("_i")).alias("col_a"), F.get(names, F.col("_j")).alias("col_b"),
+        .select(*by, "_i", "x", "_v", F.explode(F.sequence(F.col("_i") + 1, F.lit(len(cols) - 1))).alias("_j")) \
+        .select(*by, F.get(names, F.col("_i")).alias("col_a"), F.get(names, F.col("_j")).alias("col_b"),
                 "x", F.get(F.col("_v"), F.col("_j")).alias("y")) \
         .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    agg = long.groupBy("col_a", "col_b").agg(
+    agg = long.groupBy(*by, "col_a", "col_b").agg(
         F.corr("x", "y").alias("_corr"), F.count(F.lit(1)).alias("_n"),
         F.var_samp("x").alias("_va"), F.var_samp("y").alias("_vb"))
     ok = (F.col("_n") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
-    return agg.select("col_a", "col_b", F.when(ok, F.col("_corr")).alias("corr"))
+    return agg.select(*by, "col_a", "col_b", F.when(ok, F.col("_corr")).alias("corr"))
 
 
 def duplicate_feature_check(df: DataFrame, cols: Sequence[str], limit: float = 0.99999) -> DataFrame:
     """Column pairs with absolute correlation above ``limit``."""
     return pair_correlations(df, _checked(cols)).filter(F.abs(F.col("corr")) > limit)
+
+
+def broken_rules(df: DataFrame, by: str, cols: Sequence[str], min_var: float = 1e-4, abs_max: float = 7.0,
+                 tail_ratio: float = 10.0, max_corr: float = 0.99999) -> DataFrame:
+    """Every health rule that a column breaks within a group: ``(by, feature, rule, value)``.
+
+    The rules: ``missing`` values, ``variance`` under ``min_var``, ``iqr`` of zero,
+    ``max_abs`` above its limit, ``tail_ratio`` of the 99.9th to the 95th percentile above
+    its limit, and ``duplicate``, the largest absolute correlation with another column.
+    """
+    items = F.array(*[F.struct(F.col(by), F.lit(c).alias("feature"), _clean(c).alias("value")) for c in cols])
+    long = df.select(F.explode(items).alias("_e")) \
+        .select(F.struct(f"_e.{by}", "_e.feature").alias("_key"), "_e.value")
+    stats = long.groupBy("_key").agg(
+        F.count_if(F.col("value").isNull()).cast("double").alias("missing"),
+        F.var_samp("value").alias("variance"), F.max(F.abs("value")).alias("max_abs"))
+    q = wide_quantiles(long, "_key", "value", {"q25": 0.25, "q75": 0.75, "q95": 0.95, "q999": 0.999})
+    measured = stats.join(q, "_key", "left").withColumn("iqr", F.col("q75") - F.col("q25")) \
+        .withColumn("tail_ratio", F.abs(F.try_divide("q999", "q95")))
+    broken = {"missing": F.col("missing") > 0, "variance": F.col("variance") < min_var, "iqr": F.col("iqr") == 0,
+              "max_abs": F.col("max_abs") > abs_max, "tail_ratio": F.col("tail_ratio") > tail_ratio}
+    found = F.array_compact(F.array(*[
+        F.when(hit, F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("value"))) for rule, hit in broken.items()]))
+    single = measured.select("_key", F.explode(found).alias("_f")).select("_key.*", "_f.*")
+    pairs = pair_correlations(df, cols, by=[by])
+    twins = pairs.select(by, F.explode(F.array("col_a", "col_b")).alias("feature"), F.abs("corr").alias("corr")) \
+        .groupBy(by, "feature").agg(F.max("corr").alias("value")).filter(F.col("value") > max_corr)
+    return single.unionByName(twins.select(by, "feature", F.lit("duplicate").alias("rule"), "value"))

@@ -7,13 +7,13 @@ count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bookwise.operators.bars import latest_bars
 from bookwise.operators.dims import with_instrument_attrs
-from bookwise.operators.scans import with_last_seen, with_previous, with_running_sum
+from bookwise.operators.scans import with_last_seen
 
 BOOK = ["strategy", "feed_id"]
 HOLD_SECONDS = 300
@@ -55,30 +55,41 @@ def non_overlapping_entries(signals: DataFrame, hold_seconds: int = HOLD_SECONDS
     """Keep a signal only if it is the first or at least ``hold_seconds`` after the last kept one.
 
     Whether a signal is kept depends on the last kept one, so a plain lag is
-    wrong. A gap of at least ``hold_seconds`` from the previous signal always
-    resets that state, so signals split into independent bursts; each burst is
-    folded in time order and bursts run in parallel.
+    wrong, and a book that signals every minute never starts afresh. Signals lie
+    on whole minutes, so a day can begin in few ways: free at once, or after one
+    or more minutes of an open position. Each day is walked for each of them; a
+    book's days are then chained through these results (one small row a day), and
+    each day is walked once more from its true beginning. ``hold_seconds`` is at most a day.
     """
-    s = signals.withColumn("_day", F.date_trunc("day", "minute"))
-    s = with_previous(s, BOOK, "_day", ["minute"], ["minute"], prefix="_prev_")
-    gap = F.unix_seconds("minute") - F.unix_seconds("_prev_minute")
-    s = s.withColumn("_start", F.when(F.col("_prev_minute").isNull() | (gap >= hold_seconds), 1).otherwise(0))
-    s = with_running_sum(s, BOOK, "_day", ["minute"], "_start", "_burst")
-    bursts = s.groupBy(*BOOK, "_burst").agg(F.sort_array(F.collect_list(F.struct(
-        "minute", "strategy", "instrument", "feed_id", "direction", "entry_price"))).alias("_sig"))
-    hold = F.make_interval(secs=F.lit(hold_seconds))
-
-    def step(acc, sig):
-        take = acc["last"].isNull() | (sig["minute"] >= acc["last"] + hold)
-        return F.struct(
-            F.when(take, sig["minute"]).otherwise(acc["last"]).alias("last"),
-            F.when(take, F.array_append(acc["kept"], sig)).otherwise(acc["kept"]).alias("kept"),
-        )
-
-    init = F.struct(F.lit(None).cast("timestamp").alias("last"),
-                    F.array().cast(bursts.schema["_sig"].dataType).alias("kept"))
-    kept = bursts.select(F.explode(F.aggregate("_sig", init, step)["kept"]).alias("k"))
-    return kept.select("k.strategy", "k.instrument", "k.feed_id", "k.minute", "k.direction", "k.entry_price")
+    begins = range(max(1, -(-hold_seconds // 60)))
+    sig = F.struct(F.unix_seconds("minute").alias("t"), "minute", "instrument", "direction", "entry_price")
+    days = signals.groupBy(*BOOK, F.unix_seconds(F.date_trunc("day", "minute")).alias("_day")) \
+        .agg(F.sort_array(F.collect_list(sig)).alias("_sig"))
+
+    def free_after(start: Column) -> Column:
+        return F.aggregate("_sig", start, lambda free, s: F.when(s["t"] >= free, s["t"] + hold_seconds).otherwise(free))
+
+    ends = F.array(*[free_after(F.col("_day") + 60 * k) for k in begins])
+    chain = days.select(*BOOK, "_day", ends.alias("_ends")).groupBy(*BOOK) \
+        .agg(F.sort_array(F.collect_list(F.struct("_day", "_ends"))).alias("_days"))
+
+    def next_day(acc: Column, day: Column) -> Column:
+        waited = F.ceil((acc["free"] - day["_day"]) / 60).cast("int")
+        begin = F.greatest(F.lit(0), F.least(waited, F.lit(len(begins) - 1)))
+        return F.struct(F.get(day["_ends"], begin).alias("free"),
+                        F.array_append(acc["starts"], F.struct(day["_day"].alias("_day"), acc["free"].alias("_free"))).alias("starts"))
+
+    first = F.struct(F.lit(0).cast("long").alias("free"), F.array().cast("array<struct<_day:bigint,_free:bigint>>").alias("starts"))
+    starts = chain.select(*BOOK, F.explode(F.aggregate("_days", first, next_day)["starts"]).alias("_s")).select(*BOOK, "_s.*")
+
+    def take(acc: Column, s: Column) -> Column:
+        kept = s["t"] >= acc["free"]
+        return F.struct(F.when(kept, s["t"] + hold_seconds).otherwise(acc["free"]).alias("free"),
+                        F.when(kept, F.array_append(acc["kept"], s)).otherwise(acc["kept"]).alias("kept"))
+
+    begin = F.struct(F.col("_free").alias("free"), F.array().cast(days.schema["_sig"].dataType).alias("kept"))
+    kept = days.join(starts, [*BOOK, "_day"]).select(*BOOK, F.explode(F.aggregate("_sig", begin, take)["kept"]).alias("k"))
+    return kept.select("strategy", "k.instrument", "feed_id", "k.minute", "k.direction", "k.entry_price")
 
 
 def trade_pnl(entries: DataFrame, scored: DataFrame, hold_seconds: int = HOLD_SECONDS) -> DataFrame:

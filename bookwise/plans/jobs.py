@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bookwise.functions.book import flat_names
 from bookwise.operators import health as H
+from bookwise.operators import shape as SH
 from bookwise.operators import ticks as TK
 from bookwise.operators import trades as K
 from bookwise.plans import training as TR
@@ -110,6 +111,21 @@ def backfill_bars(snapshots: DataFrame, bar_path: str, start: str, end: str) ->
     return out.filter((F.col("minute") >= lo) & (F.col("minute") < hi)).select(*TK.BAR_COLUMNS)
 
 
+def minute_feature_table(snapshots: DataFrame, feeds: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Minute bars with everything else that ticks tell about their minute; no bar is lost."""
+    keys = ["feed_id", "minute"]
+    table = TK.build_minute_bars(snapshots)
+    for part in (
+        SH.gradient_bar_inputs(SH.slot_stats(snapshots, feeds, instruments)),
+        TK.spread_imbalance_bars(snapshots),
+        TK.book_vwap(snapshots),
+        TK.pip_movement(snapshots, instruments).select(*keys, "net_move_pips", "total_move_pips", "mid_std"),
+        SH.flow_bars(snapshots).select(*keys, "vpin_mean", "depth_change_mean", "impact_mean"),
+    ):
+        table = table.join(part, keys, "left")
+    return table.select(*TK.BAR_COLUMNS, *[c for c in table.columns if c not in TK.BAR_COLUMNS])
+
+
 # ------------------------------------------------------------ feed health
 
 def feed_health_check(deliveries: DataFrame, feeds: DataFrame, instruments: DataFrame, out: str) -> DataFrame:
@@ -218,6 +234,13 @@ def build_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     return write_minute_bars(bars, os.path.join(out, "minute_bars")).select(*TK.BAR_COLUMNS)
 
 
+def tick_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The complete minute feature table, written by day."""
+    table = minute_feature_table(T.read_snapshots(spark, root), T.read_feeds(spark, root), T.read_instruments(spark, root))
+    stored = write_minute_bars(table, os.path.join(_out(spark, "features", root), "minute_features"))
+    return stored.select(*table.columns)
+
+
 def backfill_all_days(spark: SparkSession, root: str) -> DataFrame:
     snaps = T.read_snapshots(spark, root)
     lo, hi = snaps.agg(F.min("received_at"), F.max("received_at")).first()

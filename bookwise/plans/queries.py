@@ -393,6 +393,20 @@ def apply_scaler(spark, root):
     return out.select("feed_id", "minute", *D.SCALED_PLAIN, *D.SCALED_LOG)
 
 
+def scaled_feature_audit(spark, root):
+    """Health rules broken by training and validation features, both scaled by what training bars show."""
+    from bookwise.operators import dataset as D
+    from bookwise.sources.store import cut
+    latest = B.latest_bars(T.read_bars(spark, root))
+    prices = FT.price_features(B.with_segments(latest))
+    derived = [c for c in prices.columns if c not in ("feed_id", "minute")]
+    rows = cut(D.chrono_split(latest).join(prices, ["feed_id", "minute"])
+               .select("split", *D.SCALED_PLAIN, *D.SCALED_LOG, *derived))
+    params = D.fit_scaler(rows.filter(F.col("split") == "train"), plain=[*D.SCALED_PLAIN, *derived])
+    scaled = cut(D.apply_scaler(rows, params, keep=["split"]))
+    return Q.broken_rules(scaled, "split", [*D.SCALED_PLAIN, *D.SCALED_LOG, *derived])
+
+
 def class_weights(spark, root):
     from bookwise.operators import dataset as D
     labelled = D.chrono_split(_labelled(spark, root))

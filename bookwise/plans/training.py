@@ -29,15 +29,17 @@ SPLIT_KEYS = ("feed_id", "split")
 WKEYS = ("feed_id", "split", "window_start")
 
 
-def minute_features(bars: DataFrame, instruments: DataFrame, keys: Sequence[str] = SPLIT_KEYS,
-                    horizon: int = HORIZON) -> DataFrame:
+def minute_features(bars: DataFrame, instruments: DataFrame | None, keys: Sequence[str] = SPLIT_KEYS,
+                    horizon: int = HORIZON, carry: Sequence[str] = (), reach: int | None = None) -> DataFrame:
     """Per-minute inputs of the model, all computed on one segment partitioning.
 
-    ``bars`` are segmented latest bars. Adds the forward delta ``d`` and the
-    calendar, activity and mid-price features (one pass of window functions).
+    ``bars`` are segmented latest bars; without ``instruments`` they bring their own
+    ``session``. Adds the forward delta ``d`` and the calendar, activity and
+    mid-price features (one pass of window functions). Columns in ``carry`` are kept.
+    A missing gradient is filled from at most ``reach`` earlier minutes (default: the whole segment).
     """
     w = segment_window(keys)
-    df = with_instrument_attrs(bars, instruments, ["session"])
+    df = bars if instruments is None else with_instrument_attrs(bars, instruments, ["session"])
     ts = F.col("minute")
     angle = {
         "hour": (F.hour(ts), 24), "weekday": (F.weekday(ts), 7), "day": (F.dayofmonth(ts), 31),
@@ -64,10 +66,10 @@ def minute_features(bars: DataFrame, instruments: DataFrame, keys: Sequence[str]
     cols["oc"] = F.when(F.try_divide(mid["close"], mid["open"]) > 0, F.log(F.try_divide(mid["close"], mid["open"])))
     cols["spr"] = F.try_divide(F.col("close_ask") - F.col("close_bid"), mid["close"])
     # A missing gradient takes the last known one of its segment, so it costs no window.
-    known = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = w.rowsBetween(Window.unboundedPreceding if reach is None else -reach, Window.currentRow)
     plain = [F.when(~F.isnan("meaningful_ratio"), F.col("meaningful_ratio")).alias("meaningful_ratio")]
     plain += [F.last(F.when(~F.isnan(c), F.col(c)), ignorenulls=True).over(known).alias(c) for c in T.GRADIENTS]
-    return df.select(*keys, "segment", "minute", *T.BAR_PRICES, "total_ticks", "meaningful_ticks", *plain,
+    return df.select(*keys, *carry, "segment", "minute", *T.BAR_PRICES, "total_ticks", "meaningful_ticks", *plain,
                      *[v.alias(k) for k, v in cols.items()])
 
 

@@ -8,6 +8,7 @@ rerun replaces the days it covers and leaves the others untouched.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,8 +85,8 @@ def dataset_path(root: str, stage: str, split: str | None, fingerprint: str) ->
     return os.path.join(*parts) if "://" not in root else "/".join(p.strip("/") for p in parts)
 
 
-def reuse_or_store(df: DataFrame, path: str, reuse: bool = True) -> DataFrame:
-    spark = df.sparkSession
-    if reuse and _exists(spark, os.path.join(path, "_SUCCESS")):
+def reuse_or_store(build: Callable[[], DataFrame], spark: SparkSession, path: str) -> DataFrame:
+    """The stage stored at ``path``; it is built and written only if no complete one is there."""
+    if _exists(spark, os.path.join(path, "_SUCCESS")):
         return spark.read.parquet(path)
-    return materialize(df, path)
+    return materialize(build(), path)

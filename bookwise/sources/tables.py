@@ -84,6 +84,9 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+SCHEMAS["pair_bars"] = T.StructType([f for f in SCHEMAS["minute_bars"].fields if f.name != "feed_id"])
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -101,6 +104,10 @@ def read_bars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "minute_bars")
 
 
+def read_pair_bars(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "pair_bars")
+
+
 def read_instruments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "instruments")
 
