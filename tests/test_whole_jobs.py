@@ -72,7 +72,8 @@ def test_pair_features_do_not_see_the_future(spark, data_dir):
     moved = bars.withColumns({c: F.when(F.col("minute") >= F.lit(cut), F.col(c) * 1.01).otherwise(F.col(c)) for c in prices})
     after = {r["window_start"]: r for r in trailing.pair_samples(moved).filter("split = 'validation'").collect()}
     assert np.allclose(before[start]["x"], after[start]["x"])
-    assert after[start]["y"] == 4
+    # The last five deltas jump together, 1.2 deviations above the mean that they lift.
+    assert after[start]["y"] == 3
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
