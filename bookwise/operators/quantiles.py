@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bookwise.operators.dims import bounded_broadcast
+from bookwise.sources.store import cut
 
 ACCURACY = 10_000
 
@@ -31,10 +32,11 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
     lo_p = [max(0.0, q - 3 * eps) for q in probs]
     hi_p = [min(1.0, q + 3 * eps) for q in probs]
     vals = long.select(key, value).filter(F.col(value).isNotNull())
-    st = vals.groupBy(key).agg(
+    # One row per key, read three times below: the sketch runs once.
+    st = cut(vals.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
         F.percentile_approx(value, lo_p + hi_p, accuracy).alias("_ap"),
-    )
+    ))
     small = F.col("_n") < 2 * accuracy
     k = len(probs)
     # One row per key with the brackets of all its targets as arrays, so each
