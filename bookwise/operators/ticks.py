@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from bookwise.functions.book import bad_level_reason, flat_level_columns, level_value
 from bookwise.operators.dims import with_instrument_attrs
 from bookwise.operators.scans import with_position, with_previous, with_running_sum, with_trailing_rows
+from bookwise.sources.store import cut
 
 # Ticks are scanned in blocks of this many seconds per feed: short enough that
 # a hot feed spreads over many tasks, a whole number of minutes so no minute or
@@ -144,10 +145,14 @@ def with_buckets(flow: DataFrame, size: float = 100000.0) -> DataFrame:
 
 
 def volume_buckets_per_tick(snapshots: DataFrame, size: float = 100000.0) -> DataFrame:
-    """Per tick ``buy``, ``sell`` and ``bucket = floor(running volume / size)``."""
+    """Per tick ``buy``, ``sell`` and ``bucket = floor(running volume / size)``.
+
+    The order flow is stored once: the running sum and whatever groups or joins
+    buckets read it again.
+    """
     t = tick_frame(snapshots, [level_value("bid", 1, "size").alias("bid_size_1"),
                                level_value("ask", 1, "size").alias("ask_size_1")])
-    return with_buckets(with_order_flow(t), size)
+    return with_buckets(cut(with_order_flow(t).select(*KEYS, "block", *ORDER, "buy", "sell")), size)
 
 
 def bucket_vpin(bucketed: DataFrame, size: float = 100000.0, window: int = 50, min_periods: int = 10) -> DataFrame:
@@ -156,12 +161,13 @@ def bucket_vpin(bucketed: DataFrame, size: float = 100000.0, window: int = 50, m
     A busy feed can observe about as many buckets as ticks, so the buckets
     are scanned in blocks of consecutive bucket numbers: each block gets the
     ``window - 1`` buckets observed before it, and the count of observed
-    buckets comes from per-block totals.
+    buckets comes from per-block totals. The bucket table is stored once for
+    these passes.
     """
     buckets = bucketed.groupBy("feed_id", "bucket").agg(
         F.sum(F.abs(F.col("buy") - F.col("sell"))).alias("imbalance")) \
         .withColumn("_bb", F.floor(F.col("bucket") / F.lit(BUCKET_BLOCK)))
-    buckets = with_position(buckets, KEYS, "_bb", ["bucket"], "_pos")
+    buckets = cut(with_position(cut(buckets), KEYS, "_bb", ["bucket"], "_pos"))
     framed = with_trailing_rows(buckets, KEYS, "_bb", ["bucket"], window)
     w = Window.partitionBy("feed_id", "_bb").orderBy("bucket").rowsBetween(-(window - 1), 0)
     value = F.when(F.col("_pos") >= min_periods, F.sum("imbalance").over(w) / F.lit(window * size)) \
