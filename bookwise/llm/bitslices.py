@@ -23,7 +23,7 @@ TOP = 5
 QUERY_STEP = 50
 SCALE = 256
 BLOCKS = 128, 32768  # queries and vectors that meet in one task
-LARGEST = 1 << 24  # scaled components are held to this size, so that scores fit 64 bits
+LARGEST = 1 << 61  # scaled components are held to this size, so that their differences fit 64 bits
 
 
 class BitSlices:
@@ -94,13 +94,13 @@ class BitSlices:
 
 
 def top_in_blocks(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """The k largest inner products of each query with the rows of one block."""
+    """The k largest inner products of each query with the rows of one block; one beyond 64 bits becomes the nearest that fits."""
     if not len(queries) or not len(rows):
         return found_rows([], [], [], pa.int64())
     index = BitSlices(rows["vec_id"].to_numpy(), matrix(rows))
     own = queries["vec_id"].to_pylist()
     found = [(q, *hit) for q, vector in zip(own, matrix(queries), strict=True) for hit in index.top(vector, q, k)]
-    return found_rows([f[0] for f in found], [f[1] for f in found], [f[2] for f in found], pa.int64())
+    return found_rows([f[0] for f in found], [f[1] for f in found], [min(max(f[2], -(1 << 63)), (1 << 63) - 1) for f in found], pa.int64())
 
 
 def scaled_vectors(rows: DataFrame, scale: int = SCALE) -> DataFrame:

@@ -53,6 +53,14 @@ def test_largest_products(vectors, monkeypatch):
     assert got == expected
 
 
+def test_largest_products_of_large_components(spark):
+    table = spark.createDataFrame([(0, [70_000.5, -3.0]), (1, [1e6, 2.0]), (2, [-9e5, 0.25])], "vec_id long, embedding array<double>")
+    rows = bitslices.scaled_vectors(usable_vectors(table))
+    found = bitslices.largest_products(rows.where("vec_id = 0"), rows).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [
+        (1, 17_920_128 * 256_000_000 - 768 * 512), (2, -17_920_128 * 230_400_000 - 768 * 64)]
+
+
 def test_searches_of_few_or_no_vectors(vectors):
     table, _ = vectors
     few, none = usable_vectors(table.where("vec_id < 3")), usable_vectors(table.limit(0))
