@@ -4,7 +4,7 @@ Every source gets a share of the mix by weight, at most MAX_PASSES times its own
 words. Its documents are dealt into blocks of about BLOCK documents by a hash,
 which also permutes them. A source's quota is a number of blocks: all of them for
 every full pass, then the first few, of which the last one gives only the
-documents that fill the quota.
+documents that bring the source nearest to its quota.
 
 The blocks are then divided among output shards by a binary tree. At each node, the
 left half's share of every source's remaining quota is drawn from the multivariate
@@ -102,7 +102,8 @@ def _draw_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
     last = sums.where((F.col("end") > F.col("rest")) & (F.col("end") - F.col("words") < F.col("rest")))
     last = last.select("key", "block", (F.col("rest") - F.col("end") + F.col("words")).alias("room"))
 
-    # The last block gives its largest documents that still fit, one after the other.
+    # The last block gives its largest documents that still fit, one after the other, then the smallest one left if
+    # going beyond the quota with it ends nearer than stopping short.
     docs = blocks.where("size > 0").join(last, ["key", "block"]).groupBy("key", "block", "room", "draw")
     docs = docs.agg(F.sum("size").alias("size")).groupBy("key", "block", "room").agg(
         F.sort_array(F.collect_list(F.struct("size", "draw")), asc=False).alias("docs"))
@@ -111,7 +112,10 @@ def _draw_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
         doc["size"] <= got["room"],
         F.struct((got["room"] - doc["size"]).alias("room"), F.array_append(got["draws"], doc["draw"]).alias("draws")),
     ).otherwise(got))
-    partial = docs.select("key", "block", chosen["draws"].alias("only"))
+    docs = docs.select("key", "block", "docs", chosen.alias("fit"))
+    over = F.array_min(F.filter("docs", lambda doc: ~F.array_contains("fit.draws", doc["draw"]) & (doc["size"] < 2 * F.col("fit.room"))))
+    only = F.when(over.isNull(), F.col("fit.draws")).otherwise(F.array_append("fit.draws", over["draw"]))
+    partial = docs.select("key", "block", only.alias("only"))
 
     passes = sums.join(sources.select("key", "passes"), "key").join(partial, ["key", "block"], "left")
     extra = F.when((F.col("end") <= F.col("rest")) | F.col("only").isNotNull(), 1).otherwise(0)

@@ -160,6 +160,15 @@ def test_mix_comes_near_targets(spark, odd, none, data_dir):
     assert mixing.write_order(none).count() == 0
 
 
+def test_mix_takes_a_document_slightly_above_the_quota(spark):
+    docs = _documents(spark, [(1, "a " * 1000, "en", "a"), (2, "b " * 990, "en", "b"), (3, "c " * 10, "en", "b")])
+    # Source a should give 990 words and has one document of 1,000.
+    mixed = mixing.mix_sources(docs, weights=(0.99, 1.01)).select("doc.doc_id", "target", F.size("shards").alias("times")).collect()
+    taken = {r["doc_id"]: r["times"] for r in mixed}
+    assert [r["target"] for r in mixed if r["doc_id"] == 1] == [pytest.approx(990)]
+    assert taken[1] == 1 and taken[2] == 1 and taken[3] == 2
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return segmentation.default_vocabulary()
