@@ -215,16 +215,6 @@ def window_labels(windows: DataFrame, span: int = L.SPAN, horizon: int = HORIZON
             .withColumn("d_lag_5_diff", F.lag("d", horizon).over(w) - F.lag("d", horizon + 1).over(w)))
 
 
-def trim_window_rows(rows: DataFrame, features: Sequence[str], wkeys: Sequence[str] = ("feed_id", "window_start")
-                     ) -> DataFrame:
-    """Drop each window's rows before its first row with every feature present; keep later gaps."""
-    ok = F.lit(True)
-    for c in features:
-        ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    w = Window.partitionBy(*wkeys).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("_seen_ok", F.max(ok.cast("int")).over(w)).filter(F.col("_seen_ok") == 1).drop("_seen_ok")
-
-
 def build_samples(rows: DataFrame, features: Sequence[str] = tuple(FEATURES), horizon: int = HORIZON,
                   wkeys: Sequence[str] = ("feed_id", "window_start"), extra: Sequence[str] = ()) -> DataFrame:
     """One sample per window: X = the rows before the last ``horizon``, y = the label on X's last row."""

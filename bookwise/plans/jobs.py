@@ -197,22 +197,13 @@ def score_minutes(spark: SparkSession, root: str, model_dir: str) -> DataFrame:
 
 
 def score_rows(model, params: DataFrame, rows: DataFrame) -> DataFrame:
-    """Scale trailing-window rows, score each complete finite window: probabilities, top class, confidence."""
+    """Scale trailing-window rows and score each window: probabilities, top class, confidence."""
     from pyspark.ml.functions import vector_to_array
 
     samples = TR.scaled_samples(rows, params)
-    flat = F.flatten("x")
-    # Windows of the wrong width or holding a missing or non-finite feature
-    # cannot be scored. They get a dummy vector and are dropped after scoring,
-    # so the result does not depend on where the optimizer places the filter.
-    ok = (F.size(flat) == model.numFeatures) & ~F.exists(
-        flat, lambda v: v.isNull() | F.isnan(v) | v.isin(float("inf"), float("-inf")))
-    dummy = F.array_repeat(F.lit(0.0), model.numFeatures)
-    samples = samples.withColumn("_ok", F.coalesce(ok, F.lit(False))) \
-        .withColumn("x", F.when(F.col("_ok"), F.col("x")).otherwise(F.array(dummy)))
     scored = model.transform(TR.to_vectors(samples.withColumn("y", F.lit(0))))
     prob = vector_to_array("probability")
-    return scored.filter("_ok").select(
+    return scored.select(
         "feed_id", F.col("window_end").alias("minute"), prob.alias("probability"),
         (F.array_position(prob, F.array_max(prob)) - 1).cast("int").alias("cls"),
         F.array_max(prob).alias("confidence"),

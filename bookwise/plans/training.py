@@ -2,8 +2,9 @@
 
 The pipeline: latest bars -> chronological split per feed -> gap-free segments
 inside each split -> per-minute features (once per minute) -> 47-bar sliding
-windows -> window-local labels and delta statistics -> trimming -> modal-length
-windows -> robust scaling fitted on training rows -> samples ``(x, y)``.
+windows -> window-local labels and delta statistics -> trimming of the warm-up rows
+-> robust scaling fitted on training rows -> samples ``(x, y)``. After scaling, a
+missing feature becomes 0, the training median, so it costs no window.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,12 +22,19 @@ from bookwise.functions import calendar as cal
 from bookwise.operators import dataset as D
 from bookwise.operators.bars import latest_bars, segment_window, with_segments
 from bookwise.operators.dims import with_instrument_attrs
-from bookwise.operators.labels import HORIZON
+from bookwise.operators.labels import HORIZON, SPAN
 from bookwise.sources import tables as T
 from bookwise.sources.store import cut
 
 SPLIT_KEYS = ("feed_id", "split")
 WKEYS = ("feed_id", "split", "window_start")
+# First rows of a window, which its lagged delta statistics need to warm up.
+WARM_UP = SPAN + HORIZON - 1
+
+
+def is_finite(x: Column) -> Column:
+    """Whether a number is neither NaN nor infinite; null or false for a null."""
+    return F.abs(x) < F.lit(float("inf"))
 
 
 def minute_features(bars: DataFrame, instruments: DataFrame | None, keys: Sequence[str] = SPLIT_KEYS,
@@ -45,7 +53,8 @@ def minute_features(bars: DataFrame, instruments: DataFrame | None, keys: Sequen
         "hour": (F.hour(ts), 24), "weekday": (F.weekday(ts), 7), "day": (F.dayofmonth(ts), 31),
         "session": (cal.session_minute(ts, F.col("session")), cal.SESSION_LENGTH),
     }
-    cols = {"d": F.lead("close_bid", horizon).over(w) - F.col("open_ask")}
+    delta = F.lead("close_bid", horizon).over(w) - F.col("open_ask")
+    cols = {"d": F.when(is_finite(delta), delta)}
     for name, (x, period) in angle.items():
         a = x.cast("double") * F.lit(2 * math.pi / period)
         # Instruments that never close have no session minute; the model sees them at the circle's centre.
@@ -73,32 +82,21 @@ def minute_features(bars: DataFrame, instruments: DataFrame | None, keys: Sequen
                      *[v.alias(k) for k, v in cols.items()])
 
 
-def featured_windows(spark: SparkSession, root: str, holdout: float = D.HOLDOUT, uniform: bool = True) -> DataFrame:
-    """Trimmed window rows with all 47 features and the window-local label (unscaled).
-
-    With ``uniform`` only windows of the commonest length stay, as samples need them.
-    """
+def featured_windows(spark: SparkSession, root: str, holdout: float = D.HOLDOUT) -> DataFrame:
+    """Trimmed window rows with all 47 features and the window-local label (unscaled)."""
     bars = D.chrono_split(latest_bars(T.read_bars(spark, root)).drop("_day"), holdout)
-    seg = with_segments(bars, keys=SPLIT_KEYS)
-    # Per-minute features feed both the windows and the join back; window rows
-    # feed both the length count and the filter. Each is computed once.
-    feats = minute_features(seg, T.read_instruments(spark, root))
-    # Whether a minute's own features are all present travels with the window
-    # rows, so trimming needs no features; the wide per-minute features are
-    # joined only to the rows that survive it.
-    feats = cut(feats.withColumn("_minute_ok", D.complete_flag(
-        [c for c in D.FEATURES if c not in D.WINDOW_FEATURES])))
-    windows = D.sliding_windows(feats, seg_keys=SPLIT_KEYS, carry=["d", "_minute_ok"])
-    labelled = D.window_labels(windows, wkeys=WKEYS).withColumn("_flag", F.when(F.col("_minute_ok"), F.lit(1.0)))
-    kept = D.trim_window_rows(labelled, [*D.WINDOW_FEATURES, "_flag"], wkeys=WKEYS)
-    rows = kept.drop("d", "_minute_ok", "_flag").join(feats.drop("segment", "d", "_minute_ok"),
-                                                       ["feed_id", "split", "minute"])
-    if not uniform:
-        return rows
-    rows = cut(rows)
-    lengths = rows.groupBy(*WKEYS).agg(F.count(F.lit(1)).cast("int").alias("length"))
-    keep = D.uniform_windows(lengths)
-    return rows.join(keep.select(*WKEYS), list(WKEYS), "left_semi")
+    return window_rows(bars, T.read_instruments(spark, root), D.LENGTH)
+
+
+def window_rows(bars: DataFrame, instruments: DataFrame, length: int) -> DataFrame:
+    """The rows after the warm-up of every window of ``length`` gap-free bars, missing features included."""
+    # Per-minute features feed both the windows and the join back, so they are
+    # computed once; only the rows that survive trimming carry them.
+    feats = cut(minute_features(with_segments(bars, keys=SPLIT_KEYS), instruments, reach=WARM_UP))
+    windows = D.sliding_windows(feats, length=length, seg_keys=SPLIT_KEYS, carry=["d"])
+    labelled = D.window_labels(windows, length=length, wkeys=WKEYS)
+    return labelled.filter(F.col("pos") >= WARM_UP).drop("d").join(
+        feats.drop("segment", "d"), ["feed_id", "split", "minute"])
 
 
 def trailing_windows(spark: SparkSession, root: str, length: int = 42) -> DataFrame:
@@ -113,24 +111,23 @@ def trailing_windows(spark: SparkSession, root: str, length: int = 42) -> DataFr
 
 def trailing_windows_of(latest: DataFrame, instruments: DataFrame, length: int = 42) -> DataFrame:
     """``trailing_windows`` over a DataFrame of latest bars (one row per feed and minute)."""
-    bars = latest.withColumn("split", F.lit("score"))
-    seg = with_segments(bars, keys=SPLIT_KEYS)
-    feats = cut(minute_features(seg, instruments))
-    windows = D.sliding_windows(feats, length=length, seg_keys=SPLIT_KEYS, carry=["d"])
-    labelled = D.window_labels(windows, length=length, wkeys=WKEYS)
-    rows = labelled.drop("d").join(feats.drop("segment", "d"), ["feed_id", "split", "minute"])
-    rows = D.trim_window_rows(rows, D.FEATURES, wkeys=WKEYS)
+    rows = window_rows(latest.withColumn("split", F.lit("score")), instruments, length)
     return rows.withColumn("window_end", F.col("window_start") + F.make_interval(mins=F.lit(length - 1)))
 
 
 def scaled_samples(rows: DataFrame, params: DataFrame) -> DataFrame:
     """Scale trailing-window rows with saved parameters and stack them into ``x`` (no label)."""
-    keep = ["feed_id", "split", "window_start", "window_end", "pos", "label",
-            *[c for c in D.FEATURES if c not in scaled_features()]]
-    scaled = D.apply_scaler(rows, params, keep=keep, logged=())
+    scaled = scaled_rows(rows, params, ["feed_id", "split", "window_start", "window_end", "pos", "label"])
     return D.build_samples(scaled, D.FEATURES, horizon=0, wkeys=("feed_id", "window_start"), extra=("window_end",))
 
 
+def scaled_rows(rows: DataFrame, params: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and every feature, scaled where ``params`` has it; 0 stands for a missing or infinite one."""
+    plain = [c for c in D.FEATURES if c not in scaled_features()]
+    scaled = D.apply_scaler(rows, params, keep=[*keep, *plain], logged=())
+    return scaled.select(*keep, *[F.when(is_finite(F.col(c)), F.col(c)).otherwise(0.0).alias(c) for c in D.FEATURES])
+
+
 def scaled_features() -> list[str]:
     return [c for c in D.FEATURES if not c.endswith(D.UNSCALED_SUFFIXES)]
 
@@ -153,11 +150,10 @@ def training_set(spark: SparkSession, root: str, seed: int = 7, work: str | None
         from bookwise.sources.store import materialize
         rows = materialize(rows, f"{work.rstrip('/')}/featured_rows")
     params = fit_window_scaler(rows)
-    keep = ["feed_id", "split", "window_start", "pos", "label", *[c for c in D.FEATURES if c not in scaled_features()]]
-    scaled = D.apply_scaler(rows, params, keep=keep, logged=())
+    scaled = scaled_rows(rows, params, ["feed_id", "split", "window_start", "pos", "label"])
     samples = D.build_samples(scaled, D.FEATURES, wkeys=("feed_id", "window_start"), extra=("split",))
-    finite = ~F.exists(F.flatten("x"), lambda v: v.isNull() | F.isnan(v) | v.isin(float("inf"), float("-inf")))
-    samples = samples.withColumn("finite", finite & F.col("y").isNotNull())
+    # Only a label can be missing: that of a minute whose own delta is unknown.
+    samples = samples.withColumn("finite", F.col("y").isNotNull())
     order = F.when(F.col("split") == "train",
                    F.md5(F.concat_ws("|", F.col("feed_id").cast("string"), F.col("window_start").cast("string"),
                                      F.lit(str(seed)))))

@@ -9,8 +9,8 @@ turns confident up or down calls into long or short signals.
 
 A signal is emitted when its bar closes, so it enters at that bar's closing
 quote (ask for long, bid for short): nothing after the bar is known yet. A
-window is scored only when it is gap-free and every feature is finite, so the
-history starts over after a gap. Signals are written per ``batch_id`` (see
+window is scored only when it is gap-free, so the history starts over after a
+gap; a missing feature counts as the training median. Signals are written per ``batch_id`` (see
 ``state``) and never revised.
 """
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookwise.operators import trades as K
-from bookwise.plans import jobs, queries, trailing
+from bookwise.plans import jobs, queries, trailing, training
+from bookwise.sources import store
 
 MINUTE = pd.Timedelta(minutes=1)
 
@@ -76,6 +77,19 @@ def test_pair_features_do_not_see_the_future(spark, data_dir):
     assert after[start]["y"] == 3
 
 
+def test_missing_prices_cost_no_window(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    b = latest(root, "minute_bars", "feed_id")
+    assert b["close_bid"].isna().any()
+    full = b[b.groupby("feed_id")["minute"].diff(41) == 41 * MINUTE]
+    rows = store.cut(training.trailing_windows(spark, root))
+    # Made-up scaling: what is tested is which windows can be scored.
+    params = spark.createDataFrame([(c, 0.0, 1.0) for c in training.scaled_features()], "feature string, center double, scale double")
+    samples = training.scaled_samples(rows, params).collect()
+    assert sorted((r["feed_id"], r["window_end"]) for r in samples) == sorted(zip(full["feed_id"], full["minute"], strict=True))
+    assert {len(r["x"]) for r in samples} == {18} and np.isfinite([r["x"] for r in samples]).all()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_backtest_from_bars_trades_by_the_rules(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
