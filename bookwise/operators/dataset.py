@@ -115,34 +115,42 @@ def uniform_windows(lengths: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ scaling
 
-def scaler_inputs(df: DataFrame, plain: Sequence[str] = SCALED_PLAIN, logged: Sequence[str] = SCALED_LOG) -> DataFrame:
-    """``(feature, value)`` rows: plain features as they are, count features after log1p; NaN is null."""
+def scaler_inputs(df: DataFrame, plain: Sequence[str] = SCALED_PLAIN, logged: Sequence[str] = SCALED_LOG,
+                  weight: str | None = None) -> DataFrame:
+    """``(feature, value)`` rows, with ``weight`` if named: plain features as they are, counts after log1p; NaN is null."""
     items = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in plain] + [
         F.struct(F.lit(c).alias("feature"), F.log1p(F.col(c).cast("double")).alias("value")) for c in logged]
-    long = df.select(F.explode(F.array(*items)).alias("_kv")).select("_kv.feature", "_kv.value")
+    keep = [weight] if weight else []
+    long = df.select(*keep, F.explode(F.array(*items)).alias("_kv")).select(*keep, "_kv.feature", "_kv.value")
     return long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
 
 
-def _params(q: DataFrame, features: DataFrame) -> DataFrame:
+def _params(q: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per feature, also for those without any value."""
     iqr = F.col("q75") - F.col("q25")
-    return features.join(q, "feature", "left").select(
+    names = F.array(*[F.lit(c) for c in features]) if features else F.array().cast("array<string>")
+    every = q.sparkSession.range(1).select(F.explode(names).alias("feature"))
+    return every.join(q, "feature", "left").select(
         "feature", F.col("q50").alias("center"),
         F.when(iqr.isNull() | (iqr == 0), F.lit(1.0)).otherwise(iqr).alias("scale"))
 
 
-def fit_scaler(df: DataFrame, plain: Sequence[str] = SCALED_PLAIN, logged: Sequence[str] = SCALED_LOG) -> DataFrame:
-    """Robust scaling per feature: median and interquartile range (exact, interpolated)."""
-    long = scaler_inputs(df, plain, logged)
-    q = wide_quantiles(long, "feature", "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
-    return _params(q, long.select("feature").distinct())
+def fit_scaler(df: DataFrame, plain: Sequence[str] = SCALED_PLAIN, logged: Sequence[str] = SCALED_LOG,
+               weight: str | None = None) -> DataFrame:
+    """Robust scaling per feature: median and interquartile range (exact, interpolated).
+
+    With ``weight``, a row counts that many times.
+    """
+    long = scaler_inputs(df, plain, logged, weight)
+    q = wide_quantiles(long, "feature", "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, weight)
+    return _params(q, [*plain, *logged])
 
 
 def fit_scaler_approx(df: DataFrame, plain: Sequence[str] = SCALED_PLAIN, logged: Sequence[str] = SCALED_LOG,
                       accuracy: int = 10_000) -> DataFrame:
     """Robust scaling from sketch quantiles, ranks within ``n / accuracy`` of exact."""
-    long = scaler_inputs(df, plain, logged)
-    q = approx_quantiles(long, "feature", "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, accuracy)
-    return _params(q, long.select("feature").distinct())
+    q = approx_quantiles(scaler_inputs(df, plain, logged), "feature", "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, accuracy)
+    return _params(q, [*plain, *logged])
 
 
 def apply_scaler(df: DataFrame, params: DataFrame, keep: Sequence[str] = ("feed_id", "minute"),

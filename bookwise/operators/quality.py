@@ -6,8 +6,10 @@ one conditional-aggregate pass, so a check over k columns is a single scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,8 @@ def describe_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"), F.max("value").alias("max"),
     )
     q = wide_quantiles(long, "column", "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    every = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column"))
+    stats = every.join(stats, "column", "left").fillna(0, ["count"])
     return stats.join(q, "column", "left").select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
@@ -104,26 +108,44 @@ def outlier_check(df: DataFrame, cols: Sequence[str], abs_max: float = 7.0, tail
 def pair_correlations(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of every column pair over rows where both are present, within each group ``by``.
 
-    Each row is unfolded into one entry per pair holding both values, and the
-    entries are aggregated per pair (partially on each partition first), so
-    the plan stays small however many pairs there are. Null when fewer than
-    two such rows or either side has zero variance there; pairs that never
-    share a row are absent.
+    Each row is read once into running matrices of counts, sums and products, one per partition and
+    group, which are then added up. Values are first shifted by their column's mean, so large
+    ones lose no digits. Null when fewer than two such rows or either side has zero variance there;
+    pairs that never share a row are absent.
     """
-    names = F.array(*[F.lit(c) for c in cols])
-    vals = df.select(*by, F.array(*[_clean(c) for c in cols]).alias("_v"))
-    firsts = vals.select(*by, "_v", F.posexplode("_v").alias("_i", "x"))
-    # Pair (i, j) for every j after i: the pairs come from the data, not from one expression per pair.
-    long = firsts.filter(F.col("_i") < len(cols) - 1) \
-        .select(*by, "_i", "x", "_v", F.explode(F.sequence(F.col("_i") + 1, F.lit(len(cols) - 1))).alias("_j")) \
-        .select(*by, F.get(names, F.col("_i")).alias("col_a"), F.get(names, F.col("_j")).alias("col_b"),
-                "x", F.get(F.col("_v"), F.col("_j")).alias("y")) \
-        .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    agg = long.groupBy(*by, "col_a", "col_b").agg(
-        F.corr("x", "y").alias("_corr"), F.count(F.lit(1)).alias("_n"),
-        F.var_samp("x").alias("_va"), F.var_samp("y").alias("_vb"))
-    ok = (F.col("_n") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0)
-    return agg.select(*by, "col_a", "col_b", F.when(ok, F.col("_corr")).alias("corr"))
+    names, k = list(cols), len(cols)
+    clean = df.select(*by, *[_clean(c).alias(c) for c in names])
+    means = clean.agg(*[F.avg(c).alias(c) for c in names]).first()
+    center = np.array([m if m is not None and np.isfinite(m) else 0.0 for m in means])
+    fields = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            groups = batch.groupby(list(by), dropna=False, sort=False) if by else [((), batch)]
+            for group, rows in groups:
+                x = rows[names].to_numpy(dtype=float) - center
+                there = ~np.isnan(x)
+                x, m = np.where(there, x, 0.0), there.astype(float)
+                sums = np.stack([m.T @ m, x.T @ m, m.T @ x, (x * x).T @ m, m.T @ (x * x), x.T @ x])
+                total[group] = total[group] + sums if group in total else sums
+        upper = np.triu_indices(k, 1)
+        for group, sums in total.items():
+            out = pd.DataFrame(dict(zip(fields, sums[:, *upper], strict=True)))
+            yield out.assign(i=upper[0], j=upper[1], **dict(zip(by, group, strict=True)))
+
+    kinds = "".join(f", {c} {df.schema[c].dataType.simpleString()}" for c in by)
+    parts = clean.mapInPandas(add_up, ", ".join(f"{f} double" for f in fields) + ", i int, j int" + kinds)
+    s = parts.groupBy(*by, "i", "j").agg(*[F.sum(f).alias(f) for f in fields]).filter("n > 0")
+    label = F.array(*[F.lit(c) for c in names])
+    vx, vy = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n"), F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
+    # What rounding alone leaves of the squares counts as no variance; with an infinite value there is none either.
+    ok = (F.col("n") >= 2)
+    for v, squares in ((vx, "sxx"), (vy, "syy")):
+        ok = ok & (v > F.col(squares) * 1e-14) & (v < float("inf"))
+    corr = (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")) / F.sqrt(vx * vy)
+    return s.select(*by, F.get(label, F.col("i")).alias("col_a"), F.get(label, F.col("j")).alias("col_b"),
+                    F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("corr"))
 
 
 def duplicate_feature_check(df: DataFrame, cols: Sequence[str], limit: float = 0.99999) -> DataFrame:

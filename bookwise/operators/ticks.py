@@ -46,19 +46,29 @@ def tick_frame(snapshots: DataFrame, columns: Sequence[Column] = (), extra: Sequ
     Output: ``feed_id, block, seq, received_at, minute, *extra, *columns``,
     hash-partitioned by ``(feed_id, block)``.
     """
-    block = F.floor(F.unix_micros("received_at") / F.lit(block_seconds * 1_000_000)).cast("long")
-    projected = snapshots.select("feed_id", "seq", "received_at", "landed_at", block.alias("block"),
-                                 *extra, *columns)
+    projected = snapshots.select("feed_id", "seq", "received_at", "landed_at", _block(block_seconds), *extra, *columns)
     keep = [c for c in projected.columns if c not in ("feed_id", "block", "seq", "landed_at")]
+    # Copies may land together; then the smallest row counts, by its extra columns first.
+    row = F.struct(*keep)
+    order = F.struct("landed_at", *extra, row)
     return (
         projected.repartition("feed_id", "block")
         .groupBy("feed_id", "block", "seq")
-        .agg(F.min_by(F.struct(*keep), "landed_at").alias("_t"))
+        .agg(F.min_by(row, order).alias("_t"))
         .select("feed_id", "block", "seq", "_t.*")
         .withColumn("minute", F.date_trunc("minute", "received_at"))
     )
 
 
+def _block(seconds: int) -> Column:
+    return F.floor(F.unix_micros("received_at") / F.lit(seconds * 1_000_000)).cast("long").alias("block")
+
+
+def with_blocks(ticks: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Add ``block`` and ``minute`` to ticks that are unique already."""
+    return ticks.select("*", _block(block_seconds), F.date_trunc("minute", "received_at").alias("minute"))
+
+
 def l1_columns(fields: Sequence[str] = ("price", "size")) -> list[Column]:
     return [level_value(side, 1, f).alias(f"{side}_{f}_1") for side in ("bid", "ask") for f in fields]
 
@@ -236,8 +246,12 @@ def minute_bars_from_ticks(ticks: DataFrame, min_ticks: int = 2) -> DataFrame:
 
     ``ticks`` come from ``tick_frame`` with ``instrument`` and level-1 prices.
     """
-    t = with_meaningful(ticks)
-    bars = t.groupBy("feed_id", "block", "minute").agg(
+    return minute_aggregate(with_meaningful(ticks), min_ticks)
+
+
+def minute_aggregate(flagged: DataFrame, min_ticks: int = 2) -> DataFrame:
+    """Bars of ticks that ``with_meaningful`` has flagged."""
+    bars = flagged.groupBy("feed_id", "block", "minute").agg(
         F.first("instrument").alias("instrument"),
         F.count(F.lit(1)).alias("total_ticks"),
         F.count_if("meaningful").alias("meaningful_ticks"),

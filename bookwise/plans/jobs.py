@@ -11,21 +11,23 @@ from __future__ import annotations
 
 import datetime
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwise.functions.book import flat_names
+from bookwise.operators import dataset as D
 from bookwise.operators import health as H
 from bookwise.operators import shape as SH
 from bookwise.operators import ticks as TK
 from bookwise.operators import trades as K
+from bookwise.operators.bars import latest_bars, with_segments
+from bookwise.plans import samples as SM
 from bookwise.plans import training as TR
 from bookwise.session import job_dir
 from bookwise.sources import store
 from bookwise.sources import tables as T
-
-TICK_COLUMNS = ["instrument", "feed_id", "seq", "received_at", "source_time", "date", *flat_names(10)]
+from bookwise.sources.ticks import TICK_COLUMNS, TickStore
 
 
 def _out(spark: SparkSession, job: str, root: str) -> str:
@@ -41,7 +43,7 @@ def saved_scaler(spark: SparkSession, root: str, params: DataFrame) -> DataFrame
 
 # ------------------------------------------------------------ tick ingest
 
-def ingest_snapshots(snapshots: DataFrame, tick_path: str, quarantine_path: str) -> DataFrame:
+def ingest_snapshots(snapshots: DataFrame, tick_path: str, quarantine_path: str) -> TickStore:
     """Validate, de-duplicate and flatten snapshots; append new ticks by day and instrument.
 
     Rows repeating a ``(feed_id, seq)`` are stored once as the earliest-landed
@@ -50,65 +52,39 @@ def ingest_snapshots(snapshots: DataFrame, tick_path: str, quarantine_path: str)
     already in either table are skipped, so a rerun appends nothing and earlier days
     are never rewritten.
     """
-    rows = TK.ingest_rows(snapshots)
-    good = rows.filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
-    bad = rows.filter(F.col("reason").isNotNull()).select(*TICK_COLUMNS, "reason")
-    store.append_new(good, tick_path, ["feed_id", "seq"], ["date", "instrument"], also=quarantine_path)
-    store.append_new(bad, quarantine_path, ["feed_id", "seq"], ["date"], also=tick_path)
-    return snapshots.sparkSession.read.parquet(tick_path)
-
-
-def read_stored_ticks(spark: SparkSession, tick_path: str, start=None, end=None) -> DataFrame:
-    """Stored ticks, pruned to ``[start, end)`` days through the date partitions."""
-    df = spark.read.parquet(tick_path)
-    if start is not None:
-        df = df.filter(F.col("date") >= F.lit(start).cast("date"))
-    if end is not None:
-        df = df.filter(F.col("date") < F.lit(end).cast("date"))
-    return df
+    ticks = TickStore(snapshots.sparkSession, tick_path, quarantine_path)
+    ticks.append(TK.ingest_rows(snapshots))
+    return ticks
 
 
 # ------------------------------------------------------------ minute bars
 
 def write_minute_bars(bars: DataFrame, bar_path: str) -> DataFrame:
     """Write bars partitioned by date, replacing only the days present (reruns never duplicate)."""
-    store.overwrite_partitions(bars.withColumn("date", F.to_date("minute")), bar_path, ["date"])
-    return bars.sparkSession.read.parquet(bar_path)
+    return store.overwrite_partitions(bars.withColumn("date", F.to_date("minute")), bar_path, ["date"])
 
 
-def backfill_bars(snapshots: DataFrame, bar_path: str, start: str, end: str) -> DataFrame:
-    """Rebuild bars of the days in ``[start, end)`` from stored snapshots, repeatably.
+def backfill_bars(ticks: TickStore, bar_path: str, start: datetime.date, end: datetime.date) -> DataFrame:
+    """Rebuild bars of the days in ``[start, end)`` from stored ticks, repeatably, and return them.
 
-    The first tick in range of each feed compares with the feed's last tick
-    before ``start`` (found by one aggregate over the earlier rows), so
-    meaningful-tick counts match a full rebuild. Only the days in range are
-    replaced. Each of them also gets a row without a feed, so a day that no
-    longer has bars loses its old ones; readers leave that row out.
+    The first tick in range of each feed compares with the feed's last tick before ``start``, wherever
+    that lies, so meaningful-tick counts match a full rebuild. Only the days in range are
+    replaced; one that no longer has bars is left empty.
     """
-    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    inside = snapshots.filter((F.col("received_at") >= lo) & (F.col("received_at") < hi))
-    before = snapshots.filter(F.col("received_at") < lo)
-    l1 = TK.l1_columns(("price",))
-    cols = ["feed_id", "seq", "received_at", "landed_at", "instrument", "bids", "asks"]
-    # Each feed's last tick before the range; copies of one key share its level-1 prices.
-    prior = before.select(*cols).groupBy("feed_id").agg(
-        F.max_by(F.struct(*[c for c in cols if c != "feed_id"]), F.struct("received_at", "seq")).alias("_p")
-    ).select("feed_id", "_p.*")
-    merged = inside.select(*cols, F.lit(False).alias("_prior")).unionByName(
-        prior.select(*cols, F.lit(True).alias("_prior")))
-    ticks = TK.tick_frame(merged, l1, extra=["instrument", "_prior"])
-    flagged = TK.with_meaningful(ticks).filter(~F.col("_prior"))
-    bars = flagged.groupBy("feed_id", "block", "minute").agg(
-        F.first("instrument").alias("instrument"),
-        F.count(F.lit(1)).alias("total_ticks"),
-        F.count_if("meaningful").alias("meaningful_ticks"),
-        *TK._ohlc("bid"), *TK._ohlc("ask"),
-    ).filter(F.col("total_ticks") >= 2).withColumn("meaningful_ratio", F.col("meaningful_ticks") / F.col("total_ticks"))
-    rebuilt = TK.with_feed_instrument(bars, snapshots).select(*TK.BAR_COLUMNS)
-    days = F.sequence(F.to_date(lo), F.to_date(hi - F.expr("INTERVAL 1 MICROSECOND")))
-    marks = snapshots.sparkSession.range(1).select(F.explode(days).alias("day")).select(F.col("day").cast("timestamp").alias("minute"))
-    out = write_minute_bars(rebuilt.unionByName(marks, allowMissingColumns=True), bar_path).filter("feed_id IS NOT NULL")
-    return out.filter((F.col("minute") >= lo) & (F.col("minute") < hi)).select(*TK.BAR_COLUMNS)
+    spark, cols = ticks.spark, ["feed_id", "seq", "received_at", "instrument", "bid_price_1", "ask_price_1"]
+    inside = ticks.captured(start, end).select(*cols)
+    merged = inside.withColumn("_prior", F.lit(False)).unionByName(
+        ticks.last_before(start).select(*cols, F.lit(True).alias("_prior")))
+    flagged = TK.with_meaningful(TK.with_blocks(merged).repartition("feed_id", "block")).filter(~F.col("_prior"))
+    bars = TK.with_feed_instrument(TK.minute_aggregate(flagged), inside).select(*TK.BAR_COLUMNS)
+    stored = write_minute_bars(bars, bar_path)
+    rebuilt = stored.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    kept = {r["date"] for r in store.cut(bars.select(F.to_date("minute").alias("date")).distinct()).collect()}
+    for day in {r["date"] for r in rebuilt.select("date").distinct().collect()} - kept:
+        empty = spark.createDataFrame([], bars.schema)
+        empty.write.mode("overwrite").parquet(f"{bar_path.rstrip('/')}/date={day}")
+    return spark.read.schema(stored.schema).parquet(bar_path) \
+        .filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).select(*TK.BAR_COLUMNS)
 
 
 def minute_feature_table(snapshots: DataFrame, feeds: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -147,8 +123,7 @@ def reconcile_capture(spark: SparkSession, root: str) -> DataFrame:
     """
     path = os.path.join(_out(spark, "reconcile", root), "captured")
     captured = T.read_snapshots(spark, root).withColumn("date", F.to_date("received_at"))
-    store.overwrite_partitions(captured, path, ["date", "instrument"])
-    flushed = TK.min_tick_gate(spark.read.parquet(path))
+    flushed = TK.min_tick_gate(store.overwrite_partitions(captured, path, ["date", "instrument"]))
     ticks = flushed.groupBy("feed_id", F.col("flush_minute").alias("minute")).agg(F.count("*").alias("ticks"))
     files = H.valid_files(H.delivery_catalog(T.read_deliveries(spark, root)))
     files = files.join(T.read_feeds(spark, root).select("feed_id", "host", "instrument"), ["host", "instrument"])
@@ -159,8 +134,8 @@ def reconcile_capture(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_verdicts(verdicts: DataFrame, path: str) -> DataFrame:
-    store.overwrite_partitions(verdicts.withColumn("date", F.to_date("minute")), path, ["date"])
-    return verdicts.sparkSession.read.parquet(path).select("host", "minute", "status", "files", "missing")
+    stored = store.overwrite_partitions(verdicts.withColumn("date", F.to_date("minute")), path, ["date"])
+    return stored.select("host", "minute", "status", "files", "missing")
 
 
 # --------------------------------------------------------------- backtest
@@ -177,46 +152,59 @@ def backtest_report(predictions: DataFrame, instruments: DataFrame, out: str,
 
 # ------------------------------------------------------------------ model
 
-def train_model(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Build and store the training set, fit the classifier and save it with its scaler."""
-    samples, params = TR.training_set(spark, root, work=out)
-    samples = store.materialize(samples, os.path.join(out, "samples"))
-    store.save_scaler(params, os.path.join(out, "scaler"))
-    model, report = TR.fit_direction_model(samples)
-    model.write().overwrite().save(os.path.join(out, "model"))
+def train_model(spark: SparkSession, root: str, out: str, features: Sequence[str] = tuple(D.FEATURES)) -> DataFrame:
+    """Fit the direction classifier on chosen columns and save it with its inputs; returns the loss per candidate."""
+    minutes = TR.training_minutes(T.read_bars(spark, root), T.read_instruments(spark, root))
+    samples, inputs = TR.training_set(minutes, features)
+    model, report = TR.fit_direction_model(store.materialize(samples, os.path.join(out, "samples")))
+    if model is not None:
+        SM.save_model(spark, model, inputs, out)
     return report
 
 
 def score_minutes(spark: SparkSession, root: str, model_dir: str) -> DataFrame:
-    """Per minute with a full trailing window: class probabilities, top class and confidence."""
-    from pyspark.ml.classification import LogisticRegressionModel
+    """Per minute that ends 42 gap-free ones: class probabilities of a saved model, top class and confidence."""
+    bars = latest_bars(T.read_bars(spark, root)).drop("_day")
+    return score_bars(bars, T.read_instruments(spark, root), SM.load_model(spark, model_dir))
 
-    model = LogisticRegressionModel.load(os.path.join(model_dir, "model"))
-    params = store.load_scaler(spark, os.path.join(model_dir, "scaler"))
-    return score_rows(model, params, TR.trailing_windows(spark, root))
 
+def score_bars(bars: DataFrame, instruments: DataFrame, model, keys: Sequence[str] = ("feed_id",)) -> DataFrame:
+    """``score_minutes`` for latest bars and a loaded model; without a model there are no scores."""
+    load, inputs = model or (SM.no_model, [])
+    minutes = TR.minute_features(with_segments(bars, keys=keys), instruments, keys, reach=SM.LENGTH - SM.ROWS)
+    windows = SM.trailing_windows(SM.with_known_deltas(minutes, keys), inputs, keys)
+    if model is None:
+        windows = windows.limit(0)
+    return SM.score_windows(windows, load, len(inputs)).select(*keys, "minute", "probability", "cls", "confidence")
 
-def score_rows(model, params: DataFrame, rows: DataFrame) -> DataFrame:
-    """Scale trailing-window rows and score each window: probabilities, top class, confidence."""
-    from pyspark.ml.functions import vector_to_array
 
-    samples = TR.scaled_samples(rows, params)
-    scored = model.transform(TR.to_vectors(samples.withColumn("y", F.lit(0))))
-    prob = vector_to_array("probability")
-    return scored.select(
-        "feed_id", F.col("window_end").alias("minute"), prob.alias("probability"),
-        (F.array_position(prob, F.array_max(prob)) - 1).cast("int").alias("cls"),
-        F.array_max(prob).alias("confidence"),
-    )
+def score_with(bars: DataFrame, load_model: Callable[[], SM.Predict], inputs: Sequence[SM.Input], length: int = SM.LENGTH) -> DataFrame:
+    """Score every bar that ends ``length`` gap-free ones of its feed with the caller's own model.
+
+    The model sees all ``length`` bars, oldest first, through ``inputs``: the columns and scaling that it was trained with.
+    """
+    minutes = with_segments(latest_bars(bars))
+    windows = SM.trailing_windows(minutes, inputs, ["feed_id"], length=length, rows=length)
+    scored = SM.score_windows(windows, load_model, len(inputs), length)
+    return scored.select("feed_id", "minute", "probability", "cls", "confidence")
 
 
 # ----------------------------------------------------- (spark, root) entry points
 
-def ingest_depth_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def stored_ticks(spark: SparkSession, root: str) -> TickStore:
+    """The tick store of ``root``; what it lacks is ingested first."""
     out = _out(spark, "ingest", root)
-    stored = ingest_snapshots(T.read_snapshots(spark, root), os.path.join(out, "ticks"),
-                              os.path.join(out, "quarantine"))
-    return stored.select(*TICK_COLUMNS)
+    return ingest_snapshots(T.read_snapshots(spark, root), os.path.join(out, "ticks"), os.path.join(out, "quarantine"))
+
+
+def ingest_depth_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return stored_ticks(spark, root).read().select(*TICK_COLUMNS)
+
+
+def read_ticks(spark: SparkSession, root: str, days: Sequence[str] = ("2026-03-05", "2026-03-06"),
+               instruments: Sequence[str] = ("EURUSD",)) -> DataFrame:
+    """Stored ticks of chosen days and instruments with the file that holds each."""
+    return stored_ticks(spark, root).read([datetime.date.fromisoformat(d) for d in days], instruments)
 
 
 def build_minute_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -233,13 +221,11 @@ def tick_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_all_days(spark: SparkSession, root: str) -> DataFrame:
-    snaps = T.read_snapshots(spark, root)
-    lo, hi = snaps.agg(F.min("received_at"), F.max("received_at")).first()
-    if lo is None:
-        return TK.build_minute_bars(snaps)
-    start = lo.strftime("%Y-%m-%d")
-    end = (hi + datetime.timedelta(days=1)).strftime("%Y-%m-%d")
-    return backfill_bars(snaps, os.path.join(_out(spark, "backfill", root), "minute_bars"), start, end)
+    """Rebuild the bars of every day that the tick store of ``root`` holds."""
+    ticks = stored_ticks(spark, root)
+    first, last = ticks.ranges().agg(F.min("date"), F.max("date")).first()
+    first, last = first or datetime.date.today(), last or datetime.date.today()
+    return backfill_bars(ticks, os.path.join(_out(spark, "backfill", root), "minute_bars"), first, last + datetime.timedelta(days=1))
 
 
 def feed_health_job(spark: SparkSession, root: str) -> DataFrame:
@@ -258,14 +244,20 @@ def train_direction_model(spark: SparkSession, root: str) -> DataFrame:
 
 def score_minutes_job(spark: SparkSession, root: str) -> DataFrame:
     out = _out(spark, "model", root)
-    if not store._exists(spark, os.path.join(out, "model")):
+    if not store._exists(spark, os.path.join(out, "samples")):
         train_model(spark, root, out)
     return score_minutes(spark, root, out)
 
 
-def training_set_job(spark: SparkSession, root: str) -> DataFrame:
-    """Store the samples of ``root`` and return them."""
+def training_set_job(spark: SparkSession, root: str, features: Sequence[str] = tuple(D.FEATURES), seed: int = 7) -> DataFrame:
+    """Store the samples of ``root``, training ones shuffled and validation ones in time order, and return them."""
     out = _out(spark, "training_set", root)
-    samples, params = TR.training_set(spark, root, work=out)
-    store.save_scaler(params, os.path.join(out, "scaler"))
-    return store.materialize(samples, os.path.join(out, "samples"))
+    version = TR.fingerprint(features=features, length=SM.LENGTH, rows=SM.ROWS, seed=seed)
+
+    def build() -> DataFrame:
+        samples, inputs = TR.training_set(TR.training_minutes(T.read_bars(spark, root), T.read_instruments(spark, root)), features)
+        SM.save_inputs(spark, inputs, store.dataset_path(out, "inputs", None, version))
+        return samples
+
+    samples = store.reuse_or_store(build, spark, store.dataset_path(out, "samples", None, version))
+    return SM.stored_in_order(samples, out, version, ["feed_id", "window_start"], seed)

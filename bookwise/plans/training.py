@@ -1,10 +1,8 @@
 """Bars to training samples, and samples to a fitted direction classifier.
 
 The pipeline: latest bars -> chronological split per feed -> gap-free segments
-inside each split -> per-minute features (once per minute) -> 47-bar sliding
-windows -> window-local labels and delta statistics -> trimming of the warm-up rows
--> robust scaling fitted on training rows -> samples ``(x, y)``. After scaling, a
-missing feature becomes 0, the training median, so it costs no window.
+inside each split -> features and target, once per minute -> robust scaling fitted on
+what training samples hold -> samples ``(x, y)`` gathered from trailing minutes (see ``samples``).
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from bookwise.operators import dataset as D
 from bookwise.operators.bars import latest_bars, segment_window, with_segments
 from bookwise.operators.dims import with_instrument_attrs
 from bookwise.operators.labels import HORIZON, SPAN
+from bookwise.plans import samples as SM
 from bookwise.sources import tables as T
 from bookwise.sources.store import cut
 
@@ -99,65 +98,20 @@ def window_rows(bars: DataFrame, instruments: DataFrame, length: int) -> DataFra
         feats.drop("segment", "d"), ["feed_id", "split", "minute"])
 
 
-def trailing_windows(spark: SparkSession, root: str, length: int = 42) -> DataFrame:
-    """Per minute, the trimmed feature rows of the ``length``-bar window ending there.
-
-    Only deltas whose exit lies inside the window are used, so no row needs the
-    future; the window is keyed by its last minute ``window_end``.
-    """
-    return trailing_windows_of(latest_bars(T.read_bars(spark, root)).drop("_day"),
-                               T.read_instruments(spark, root), length)
-
-
-def trailing_windows_of(latest: DataFrame, instruments: DataFrame, length: int = 42) -> DataFrame:
-    """``trailing_windows`` over a DataFrame of latest bars (one row per feed and minute)."""
-    rows = window_rows(latest.withColumn("split", F.lit("score")), instruments, length)
-    return rows.withColumn("window_end", F.col("window_start") + F.make_interval(mins=F.lit(length - 1)))
-
-
-def scaled_samples(rows: DataFrame, params: DataFrame) -> DataFrame:
-    """Scale trailing-window rows with saved parameters and stack them into ``x`` (no label)."""
-    scaled = scaled_rows(rows, params, ["feed_id", "split", "window_start", "window_end", "pos", "label"])
-    return D.build_samples(scaled, D.FEATURES, horizon=0, wkeys=("feed_id", "window_start"), extra=("window_end",))
-
-
-def scaled_rows(rows: DataFrame, params: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` and every feature, scaled where ``params`` has it; 0 stands for a missing or infinite one."""
-    plain = [c for c in D.FEATURES if c not in scaled_features()]
-    scaled = D.apply_scaler(rows, params, keep=[*keep, *plain], logged=())
-    return scaled.select(*keep, *[F.when(is_finite(F.col(c)), F.col(c)).otherwise(0.0).alias(c) for c in D.FEATURES])
+def training_minutes(bars: DataFrame, instruments: DataFrame, holdout: float = D.HOLDOUT) -> DataFrame:
+    """Every minute once, with its split, all features, the target ``y`` and whether it gives a ``sample``."""
+    split = D.chrono_split(latest_bars(bars).drop("_day"), holdout)
+    minutes = minute_features(with_segments(split, keys=SPLIT_KEYS), instruments, reach=SM.LENGTH - SM.ROWS)
+    minutes = SM.with_direction(SM.with_known_deltas(minutes, SPLIT_KEYS), SPLIT_KEYS)
+    return cut(SM.with_sample_flag(minutes, SPLIT_KEYS))
 
 
-def scaled_features() -> list[str]:
-    return [c for c in D.FEATURES if not c.endswith(D.UNSCALED_SUFFIXES)]
-
-
-def fit_window_scaler(rows: DataFrame) -> DataFrame:
-    """Robust parameters from training window rows (a minute counts once per window holding it)."""
-    train = rows.filter(F.col("split") == "train")
-    return D.fit_scaler(train, plain=scaled_features(), logged=())
-
-
-def training_set(spark: SparkSession, root: str, seed: int = 7, work: str | None = None
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Samples ``(split, feed_id, window_start, x, y, finite)`` and the fitted scaler parameters.
-
-    With ``work`` set, the featured window rows are written there once and
-    read back, since both the scaler fit and the scaling read them.
-    """
-    rows = featured_windows(spark, root)
-    if work is not None:
-        from bookwise.sources.store import materialize
-        rows = materialize(rows, f"{work.rstrip('/')}/featured_rows")
-    params = fit_window_scaler(rows)
-    scaled = scaled_rows(rows, params, ["feed_id", "split", "window_start", "pos", "label"])
-    samples = D.build_samples(scaled, D.FEATURES, wkeys=("feed_id", "window_start"), extra=("split",))
-    # Only a label can be missing: that of a minute whose own delta is unknown.
-    samples = samples.withColumn("finite", F.col("y").isNotNull())
-    order = F.when(F.col("split") == "train",
-                   F.md5(F.concat_ws("|", F.col("feed_id").cast("string"), F.col("window_start").cast("string"),
-                                     F.lit(str(seed)))))
-    return samples.withColumn("shuffle_key", order), params
+def training_set(minutes: DataFrame, features: Sequence[str] = tuple(D.FEATURES)) -> tuple[DataFrame, list[SM.Input]]:
+    """Samples ``(feed_id, split, window_start, x, y)`` of ``training_minutes`` on chosen columns, and the fitted scaling."""
+    inputs = SM.fit_inputs(minutes, features, SPLIT_KEYS)
+    start = F.col("minute") - F.make_interval(mins=F.lit(SM.LENGTH - 1))
+    samples = SM.trailing_windows(minutes, inputs, SPLIT_KEYS, ["y", "sample"]).filter("sample")
+    return SM.checked_finite(samples.select("feed_id", "split", start.alias("window_start"), "x", "y")), inputs
 
 
 def fingerprint(**parts) -> str:
@@ -168,15 +122,9 @@ def fingerprint(**parts) -> str:
 # ------------------------------------------------------------------- model
 
 def to_vectors(samples: DataFrame) -> DataFrame:
-    """``features`` vector from the flattened ``x`` and a double ``label``.
-
-    Callers keep only finite samples; a null element is still written as NaN
-    so the conversion cannot fail if the optimizer evaluates it before that
-    filter.
-    """
+    """``features`` vector from the flattened ``x`` and a double ``label``."""
     from pyspark.ml.functions import array_to_vector
-    flat = F.transform(F.flatten("x"), lambda v: F.coalesce(v, F.lit(float("nan"))))
-    return samples.withColumn("features", array_to_vector(flat)).withColumn("label", F.col("y").cast("double"))
+    return samples.withColumn("features", array_to_vector(F.flatten("x"))).withColumn("label", F.col("y").cast("double"))
 
 
 def with_class_weights(samples: DataFrame) -> DataFrame:
@@ -199,23 +147,23 @@ def fit_direction_model(samples: DataFrame, grid: Sequence[float] = (0.0, 0.01,
     """Class-weighted multinomial logistic regression chosen by validation loss.
 
     Returns ``(model, report)`` where the report has one row per grid value.
-    Without validation samples the training loss decides.
+    Without validation samples the training loss decides; without training samples there is no model.
     """
     from pyspark.ml.classification import LogisticRegression
 
-    data = to_vectors(with_class_weights(samples.filter("finite")))
+    data = to_vectors(with_class_weights(samples))
     train = data.filter(F.col("split") == "train")
     valid = data.filter(F.col("split") == "validation")
     has_valid = not valid.isEmpty()
     results = []
-    for reg in grid:
+    for reg in [] if train.isEmpty() else grid:
         lr = LogisticRegression(family="multinomial", weightCol="weight", regParam=float(reg), maxIter=max_iter)
         model = lr.fit(train)
         tr = log_loss(model.transform(train)).first()
         va = log_loss(model.transform(valid)).first() if has_valid else None
         score = va["loss"] if va is not None else tr["loss"]
         results.append((float(reg), tr["loss"], va["loss"] if va else None, score, model))
-    best = min(results, key=lambda r: r[3])
+    best = min(results, key=lambda r: r[3], default=(None,) * 5)
     report = samples.sparkSession.createDataFrame(
         [(r[0], r[1], r[2], r[0] == best[0]) for r in results],
         "reg_param double, train_loss double, validation_loss double, selected boolean")

@@ -20,23 +20,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it contains."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+def _gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of one partition together, so it gets few files; adaptive execution divides partitions that are large."""
+    return df.hint("rebalance", *partition_by)
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str], also: str | None = None) -> DataFrame:
-    """Append rows whose ``keys`` are stored neither here nor in the table ``also``; returns what was appended.
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Write ``df`` replacing only the partitions it contains; returns the stored table."""
+    _gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*partition_by).parquet(path)
+    # Its schema is known, so a table without a single row can be read too.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Existing partitions are never rewritten, so earlier days stay as they are,
-    and a rerun on the same input appends nothing.
-    """
-    spark, fresh = df.sparkSession, df
-    for stored in filter(None, (path, also)):
-        if _exists(spark, stored):
-            fresh = fresh.join(spark.read.parquet(stored).select(*keys), keys, "left_anti")
-    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return fresh
+
+def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Append ``df``; files already there stay as they are."""
+    _gathered(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def state_of(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:

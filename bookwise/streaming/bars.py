@@ -8,10 +8,7 @@ bar emitted once and never revised, as soon as the greatest ``received_at``
 seen passes its end by one second; bars need more than one counted tick.
 
 The lateness test is per row, not per micro-batch, so the result does not
-depend on how the input is cut into batches. Inside a batch the "greatest
-``received_at`` landed before" is a running maximum in landing order,
-computed per landing second and carried across seconds through a table of
-per-second maxima, so no task holds the whole batch. Between batches only the
+depend on how the input is cut into batches. Between batches only the
 clock and the ticks of still-open minutes are carried (see ``state``).
 """
 
@@ -38,6 +35,10 @@ CLOCK = T.StructType([T.StructField("max_received_at", T.TimestampType())])
 BAR_COLUMNS = ["feed_id", "minute", "ticks", "open_bid", "high_bid", "low_bid", "close_bid",
                "open_ask", "high_ask", "low_ask", "close_ask"]
 
+BARS = T.StructType([
+    T.StructField("feed_id", T.LongType()), T.StructField("minute", T.TimestampType()), T.StructField("ticks", T.LongType()),
+    *[T.StructField(c, T.DoubleType()) for c in BAR_COLUMNS[3:]]])
+
 
 def _rows(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(
@@ -45,26 +46,30 @@ def _rows(snapshots: DataFrame) -> DataFrame:
         *TK.l1_columns(("price",)))
 
 
-def landed_before_max(rows: DataFrame, clock) -> DataFrame:
-    """Add ``_seen``: greatest ``received_at`` among rows landed strictly before the row (``clock`` included)."""
-    lu = F.unix_micros("landed_at")
-    rows = rows.withColumn("_lu", lu).withColumn("_ls", F.floor(lu / F.lit(1_000_000)))
-    w_in = Window.partitionBy("_ls").orderBy("_lu").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_in", F.max("received_at").over(w_in))
-    per_second = rows.groupBy("_ls").agg(F.max("received_at").alias("_m"))
-    # One row per landing second of the batch: small enough to order in one task.
-    earlier = per_second.select(
-        "_ls", F.max("_m").over(Window.orderBy("_ls").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    rows = rows.join(bounded_broadcast(earlier), "_ls", "left")
-    seen = F.greatest(F.lit(clock).cast("timestamp"), F.col("_before"), F.col("_in"))
-    return rows.withColumn("_seen", seen).drop("_lu", "_ls", "_in", "_before")
-
-
 def _closed(minute, clock) -> F.Column:
     end = minute + F.expr("INTERVAL 1 MINUTE")
     return end <= F.lit(clock).cast("timestamp") - F.make_interval(secs=F.lit(LATENESS_SECONDS))
 
 
+def on_time(rows: DataFrame, clock) -> DataFrame:
+    """The rows whose minute was open when they landed; ``clock`` is the greatest ``received_at`` of earlier batches.
+
+    A minute closes with the first row received a second after its end or later. The table of
+    closing times has one row per minute of the batch, whatever the number of rows and feeds.
+    """
+    end = F.col("minute") + F.expr("INTERVAL 1 MINUTE")
+    closes = F.date_trunc("minute", F.col("received_at") - F.make_interval(secs=F.lit(LATENESS_SECONDS)))
+    ends = rows.select(F.explode(F.array(
+        F.struct(closes.alias("end"), F.col("landed_at").alias("at")), F.struct(end.alias("end"), F.lit(None).cast("timestamp").alias("at"))
+    )).alias("_e")).groupBy("_e.end").agg(F.min("_e.at").alias("at"))
+    # From the newest minute back: what closes a later minute closes this one too.
+    back = Window.orderBy(F.col("end").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    closed = ends.select(F.col("end").alias("_end"), F.min("at").over(back).alias("_closed_at"))
+    joined = rows.join(bounded_broadcast(closed), end == F.col("_end"))
+    late = (F.col("landed_at") > F.col("_closed_at")) | _closed(F.col("minute"), clock)
+    return joined.filter(~F.coalesce(late, F.lit(False))).drop("_end", "_closed_at")
+
+
 def bars_of(ticks: DataFrame) -> DataFrame:
     agg = ticks.groupBy("feed_id", "minute").agg(F.count(F.lit(1)).alias("ticks"), *TK._ohlc("bid"), *TK._ohlc("ask"))
     return agg.filter(F.col("ticks") >= MIN_TICKS).select(*BAR_COLUMNS)
@@ -88,8 +93,7 @@ class MinuteBarStream:
         rows = _rows(batch).persist()
         try:
             prev = self._clock_before(batch_id)
-            flagged = landed_before_max(rows, prev)
-            fresh = flagged.filter(~F.coalesce(_closed(F.col("minute"), F.col("_seen")), F.lit(False))).drop("_seen")
+            fresh = on_time(rows, prev)
             batch_max = rows.agg(F.max("received_at")).first()[0]
             now = max([t for t in (prev, batch_max) if t is not None], default=None)
             candidates = self.pending.before(batch_id).unionByName(fresh.select(*PENDING.fieldNames()))
@@ -117,7 +121,7 @@ class MinuteBarStream:
         self.clock.write(batch_id, self.clock.latest())
 
     def result(self) -> DataFrame:
-        return read_sink(self.spark, self.sink).select(*BAR_COLUMNS)
+        return read_sink(self.spark, self.sink, BARS)
 
 
 def start_minute_bars(snapshots: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):

@@ -40,7 +40,9 @@ FILES = T.StructType([
     T.StructField("instrument", T.StringType()), T.StructField("minute", T.TimestampType()),
     T.StructField("arrived_at", T.TimestampType()),
 ])
-VERDICT_COLUMNS = ["host", "minute", "status", "missing"]
+VERDICTS = T.StructType([
+    T.StructField("host", T.StringType()), T.StructField("minute", T.TimestampType()),
+    T.StructField("status", T.StringType()), T.StructField("missing", T.ArrayType(T.StringType()))])
 MINUTE = datetime.timedelta(minutes=1)
 
 
@@ -131,10 +133,11 @@ class HealthStream:
 
     def result(self) -> DataFrame:
         """Every verdict issued so far: host, minute, status, missing."""
-        return read_sink(self.spark, self.verdicts).select(*VERDICT_COLUMNS)
+        return read_sink(self.spark, self.verdicts, VERDICTS)
 
     def sent_events(self) -> DataFrame:
-        return read_sink(self.spark, self.events)
+        graded = T.StructType([*VERDICTS.fields, T.StructField("files", T.ArrayType(T.StringType()))])
+        return read_sink(self.spark, self.events, H.health_events(self.spark.createDataFrame([], graded)).schema)
 
 
 def start_health(listing: DataFrame, feeds: DataFrame, instruments: DataFrame, out: str, checkpoint: str,

@@ -163,23 +163,29 @@ def test_bar_quality_checks(spark, data_dir, scale):
             ["corr"], keys=("col_a", "col_b"), tol=1e-7)
 
 
-def test_exact_quantiles_on_large_groups(spark):
-    # Made-up values: two groups above the sketch threshold, with ties and nulls, and one tiny group.
-    from pyspark.sql import functions as F
-
-    from bookwise.operators.quantiles import ACCURACY, exact_quantiles
-
-    n = 3 * ACCURACY
-    base = spark.range(n).select(
-        F.when(F.col("id") % 2 == 0, F.lit("a")).otherwise(F.lit("b")).alias("k"),
-        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(
-            F.round(F.sin(F.col("id") * 0.37) * 1000 + (F.col("id") % 13), 1)).alias("v"))
-    tiny = spark.createDataFrame([("c", 1.0), ("c", 5.0), ("c", None)], "k string, v double")
-    df = base.unionByName(tiny)
-    probs = [0.001, 0.25, 0.5, 0.75, 0.95, 0.999]
-    got = exact_quantiles(df, "k", "v", probs).toPandas()
-    pdf = df.toPandas()
-    for (k, q), g in got.groupby(["k", "q"]):
-        want = float(np.quantile(pdf.loc[pdf["k"] == k, "v"].dropna().to_numpy(), q))
-        assert abs(float(g["quantile"].iloc[0]) - want) <= 1e-9 * max(1.0, abs(want)), (k, q)
-    assert len(got) == 3 * len(probs)
+@pytest.mark.parametrize("weight", [None, "w"])
+def test_exact_quantiles_narrow_large_groups(spark, monkeypatch, weight):
+    # Made-up values: groups that need several passes, with ties, nulls, far outliers and infinities, and small ones.
+    from bookwise.operators import quantiles as QT
+
+    monkeypatch.setattr(QT, "SORTED", 40)
+    monkeypatch.setattr(QT, "BINS", 16)
+    rng = np.random.default_rng(3)
+    groups = {
+        "waves": np.round(np.sin(np.arange(4000) * 0.37) * 1000, 1), "narrow": 1.08 + rng.normal(size=4000) * 1e-6,
+        "outliers": np.concatenate([rng.normal(size=3000), [1e300, -1e300, 0.0]]), "equal": np.full(500, -2.5),
+        "infinite": np.concatenate([[np.inf] * 60, rng.normal(size=400)]), "pair": np.array([1.0, 5.0]),
+    }
+    pdf = pd.DataFrame([(k, v) for k, vs in groups.items() for v in vs], columns=["k", "v"])
+    pdf["w"] = rng.integers(0, 4, len(pdf)) + (pdf["k"] == "pair")
+    df = spark.createDataFrame(pdf).unionByName(spark.createDataFrame([("pair", None, 1), ("none", None, 1)], "k string, v double, w long"))
+    probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.8, 1.0]
+    got = QT.exact_quantiles(df, "k", "v", probs, weight).toPandas()
+    assert len(got) == len(groups) * len(probs)
+    for r in got.itertuples():
+        mine = pdf[pdf["k"] == r.k]
+        values = np.sort(np.repeat(mine["v"], mine["w"]) if weight else mine["v"])
+        at = r.q * (len(values) - 1)
+        low, high = values[int(np.floor(at))], values[int(np.ceil(at))]
+        want = low if low == high else low + (at - np.floor(at)) * (high - low)
+        assert r.quantile == want or abs(r.quantile - want) <= 1e-12 * abs(want), (r.k, r.q)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -25,23 +26,54 @@ def _days(bars):
     return {(str(r["minute"])[:10], r["total_ticks"]) for r in bars.where("feed_id IS NOT NULL").collect()}
 
 
+def _store(spark, rows, path):
+    return jobs.ingest_snapshots(_ticks(spark, rows), f"{path}/ticks", f"{path}/quarantine")
+
+
 def test_backfill_replaces_only_its_days(spark, tmp_path):
     path = str(tmp_path / "bars")
+    day = datetime.date(2026, 3, 1).replace
     rows = [(d * 10 + i, f"2026-03-0{d} 10:00:0{i}", 1.0 + i) for d in (3, 4, 5) for i in range(3)]
-    jobs.backfill_bars(_ticks(spark, rows), path, "2026-03-03", "2026-03-06")
+    jobs.backfill_bars(_store(spark, rows, tmp_path / "all"), path, day(day=3), day(day=6))
     assert _days(spark.read.parquet(path)) == {("2026-03-03", 3), ("2026-03-04", 3), ("2026-03-05", 3)}
-    fewer = [r for r in rows if "03-04" not in r[1]][:-1]  # the 4th lost its ticks, the 5th one of them
-    assert jobs.backfill_bars(_ticks(spark, fewer), path, "2026-03-04", "2026-03-05").count() == 0
-    assert _days(spark.read.parquet(path)) == {("2026-03-03", 3), ("2026-03-05", 3)}
+    fewer = _store(spark, [r for r in rows if "03-04" not in r[1]][:-1], tmp_path / "fewer")  # the 4th lost its ticks, the 5th one of them
+    assert jobs.backfill_bars(fewer, path, day(day=4), day(day=5)).count() == 0
+    bars = spark.read.parquet(path)
+    assert _days(bars) == {("2026-03-03", 3), ("2026-03-05", 3)} and bars.where("feed_id IS NULL").isEmpty()
+
+
+def test_backfill_looks_back_to_the_last_tick(spark, tmp_path):
+    """The first tick of the range repeats the price of the feed's last one, days before; that one's day alone is read."""
+    rows = [(1, "2026-02-20 10:00:00", 5.0), (2, "2026-02-25 10:00:00", 1.0), (3, "2026-03-03 10:00:00", 1.0), (4, "2026-03-03 10:00:01", 2.0)]
+    ticks = _store(spark, rows, tmp_path)
+    start = datetime.date(2026, 3, 3)
+    bar, = jobs.backfill_bars(ticks, str(tmp_path / "bars"), start, datetime.date(2026, 3, 4)).collect()
+    assert (bar["total_ticks"], bar["meaningful_ticks"]) == (2, 1)
+    plan = ticks.last_before(start)._jdf.queryExecution().executedPlan().toString()
+    assert "2026-02-25" in plan and "2026-02-20" not in plan
 
 
 def test_a_key_is_stored_or_quarantined_once(spark, tmp_path):
-    good, bad = str(tmp_path / "ticks"), str(tmp_path / "quarantine")
     at = "2026-03-03 10:00:00"
-    jobs.ingest_snapshots(_ticks(spark, [(1, at, float("nan")), (2, at, 1.0)]), good, bad)
-    jobs.ingest_snapshots(_ticks(spark, [(1, at, 1.0), (2, at, float("nan")), (3, at, 1.0)]), good, bad)
-    assert sorted(r["seq"] for r in spark.read.parquet(good).collect()) == [2, 3]
-    assert [r["seq"] for r in spark.read.parquet(bad).collect()] == [1]
+    _store(spark, [(1, at, float("nan")), (2, at, 1.0)], tmp_path)
+    again = [(1, "2026-03-09 10:00:00", 1.0), (2, at, float("nan")), (3, at, 1.0)]  # one copy claims another day
+    ticks = _store(spark, again, tmp_path)
+    assert sorted(r["seq"] for r in ticks.read().collect()) == [2, 3]
+    assert [r["seq"] for r in spark.read.parquet(ticks.quarantine).collect()] == [1]
+
+
+def test_only_chosen_ticks_are_read(spark, tmp_path):
+    rows = [(d, f"2026-03-0{d} 10:00:00", 1.0) for d in range(1, 8)]
+    ticks = _store(spark, rows, tmp_path)
+    days = [datetime.date(2026, 3, 2), datetime.date(2026, 3, 5), datetime.date(2030, 1, 1)]
+    chosen = ticks.read(days, ["EURUSD", "eurusd"])
+    found = chosen.collect()
+    assert sorted(r["seq"] for r in found) == [2, 5]
+    assert all(f"date={r['date']}/instrument=EURUSD/" in r["file"] for r in found)
+    assert ticks.read(days, ["GBPUSD"]).isEmpty()
+    # Files of other days may even be gone.
+    scan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in scan and {r["file"] for r in found} < {r["file"] for r in ticks.read().collect()}
 
 
 def test_changed_input_gets_its_own_results(spark, tmp_path):

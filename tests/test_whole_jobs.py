@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookwise.operators import trades as K
-from bookwise.plans import jobs, queries, trailing, training
-from bookwise.sources import store
+from bookwise.plans import jobs, queries, samples, trailing, training
 
 MINUTE = pd.Timedelta(minutes=1)
 
@@ -77,17 +76,97 @@ def test_pair_features_do_not_see_the_future(spark, data_dir):
     assert after[start]["y"] == 3
 
 
-def test_missing_prices_cost_no_window(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
+def softmax_of_inputs(columns: int):
+    """A made-up model: the chance of each class grows with the first columns of the newest minute."""
+    def load():
+        def predict(x):
+            seen = np.clip(x, -5, 5)
+            power = np.exp(seen[:, -1] * np.arange(1, 6) + seen[:, 0])
+            return power / power.sum(axis=1, keepdims=True)
+        return predict
+    return load
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_any_model_scores_every_minute(spark, data_dir, scale):
+    """Minutes that end ten gap-free ones, missing values included, against the model called by hand."""
+    root = os.path.join(data_dir, scale)
+    cols = ["close_bid", "meaningful_ratio", "density_gradient_0_10", "open_ask", "total_ticks"]
+    inputs = [samples.Input(c, 0.5, 2.0, c == "total_ticks") for c in cols]
+    got = {(r["feed_id"], r["minute"]): r for r in jobs.score_with(
+        spark.read.parquet(os.path.join(root, "minute_bars.parquet")), softmax_of_inputs(5), inputs, 10).collect()}
     b = latest(root, "minute_bars", "feed_id")
     assert b["close_bid"].isna().any()
-    full = b[b.groupby("feed_id")["minute"].diff(41) == 41 * MINUTE]
-    rows = store.cut(training.trailing_windows(spark, root))
-    # Made-up scaling: what is tested is which windows can be scored.
-    params = spark.createDataFrame([(c, 0.0, 1.0) for c in training.scaled_features()], "feature string, center double, scale double")
-    samples = training.scaled_samples(rows, params).collect()
-    assert sorted((r["feed_id"], r["window_end"]) for r in samples) == sorted(zip(full["feed_id"], full["minute"], strict=True))
-    assert {len(r["x"]) for r in samples} == {18} and np.isfinite([r["x"] for r in samples]).all()
+    x = ((b[cols].assign(total_ticks=np.log1p(b["total_ticks"])) - 0.5) / 2).replace([np.inf, -np.inf], np.nan).fillna(0).to_numpy()
+    ends = np.flatnonzero(b.groupby("feed_id")["minute"].diff(9) == 9 * MINUTE)
+    assert len(got) == len(ends) > 0
+    want = softmax_of_inputs(5)()(np.stack([x[i - 9:i + 1] for i in ends]))
+    for i, p in zip(ends, want, strict=True):
+        r = got[b["feed_id"][i], b["minute"][i]]
+        np.testing.assert_allclose(r["probability"], p, rtol=1e-12)
+        assert (r["cls"], r["confidence"]) == (int(np.argmax(r["probability"])), max(r["probability"]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_training_samples_match_plain_walk(spark, data_dir, scale):
+    """Labels, chosen columns and their scaling, window by window."""
+    root = os.path.join(data_dir, scale)
+    b = latest(root, "minute_bars", "feed_id")
+    cols = ["meaningful_ratio", "r", "total_ticks_log", "d_lag_5", "m_lag_5", "s_lag_5", "hour_sin", "density_gradient_20_30"]
+    want, held = {}, []
+    for fid, g in b.groupby("feed_id"):
+        g = g.reset_index(drop=True)
+        split = split_of(len(g))
+        d = (g["close_bid"].shift(-5) - g["open_ask"]).to_numpy()
+        p = np.log((g["close_bid"] + g["close_ask"]).where(lambda v: v > 0) / 2)
+        frame = pd.DataFrame({"meaningful_ratio": g["meaningful_ratio"], "r": p.diff(), "total_ticks_log": np.log1p(g["total_ticks"]),
+                              "hour_sin": np.sin(g["minute"].dt.hour * 2 * np.pi / 24)})
+        for i in np.flatnonzero(g["minute"].diff(46) == 46 * MINUTE):
+            s = i - 46
+            if split[s] != split[i] or np.isnan(d[s + 41]):
+                continue
+            rows = frame.iloc[s + 24:s + 42].copy()
+            rows["d_lag_5"] = d[s + 19:s + 37]
+            known = [pd.Series(d[k - 24:k - 4]).ewm(span=20, adjust=False) for k in range(s + 24, s + 42)]
+            if not np.isnan(d[s:s + 42]).any():
+                rows["m_lag_5"], rows["s_lag_5"] = [e.mean().iloc[-1] for e in known], [max(e.std().iloc[-1], 1e-8) for e in known]
+            gradient = g["density_gradient_20_30"].iloc[s:s + 42].ffill(limit=24)
+            rows["density_gradient_20_30"] = gradient.iloc[24:]
+            label = plain_label(list(d[s:s + 42])) if not np.isnan(d[s:s + 42]).any() else None
+            want[fid, g["minute"][s]] = split[s], label, rows
+            held += [rows] if split[s] == "train" else []
+    chosen, inputs = training.training_set(
+        training.training_minutes(spark.read.parquet(os.path.join(root, "minute_bars.parquet")),
+                                  spark.read.parquet(os.path.join(root, "instruments.parquet"))), cols)
+    got = {(r["feed_id"], pd.Timestamp(r["window_start"])): r for r in chosen.collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    q = pd.concat(held)[["meaningful_ratio", "r", "density_gradient_20_30", "d_lag_5"]].quantile([0.25, 0.5, 0.75])
+    fitted = {i.feature: (i.center, i.scale) for i in inputs}
+    assert fitted["hour_sin"] == (0.0, 1.0) and [i.feature for i in inputs] == cols
+    for c in q:
+        np.testing.assert_allclose(fitted[c], (q.at[0.5, c], q.at[0.75, c] - q.at[0.25, c]), rtol=1e-9)
+    center, scale = (np.array([fitted[c][k] for c in cols]) for k in (0, 1))
+    for key, (split, label, rows) in want.items():
+        assert got[key]["split"] == split and (label is None or got[key]["y"] == label)
+        if label is not None:
+            x = (rows[cols].to_numpy() - center) / scale
+            np.testing.assert_allclose(got[key]["x"], np.nan_to_num(x), rtol=1e-6, atol=1e-7)
+
+
+def test_direction_model_learns_and_reports_losses(spark):
+    """Made-up samples whose class follows from the first column."""
+    rng = np.random.default_rng(2)
+    rows = [("train" if i % 4 else "validation", [[float(v), float(rng.normal())]], int(v > 0) * 3)
+            for i, v in enumerate(rng.normal(size=400))]
+    made = spark.createDataFrame(rows, "split string, x array<array<double>>, y int")
+    model, report = training.fit_direction_model(made)
+    report = report.toPandas()
+    assert report["selected"].sum() == 1 and report["validation_loss"].min() == report.loc[report["selected"], "validation_loss"].item()
+    scored = samples.score_windows(made, samples.regression(model), 2, 1).toPandas()
+    plain = model.transform(training.to_vectors(made)).toPandas()
+    np.testing.assert_allclose(np.stack(scored["probability"]), np.stack([p.toArray() for p in plain["probability"]]), atol=1e-9)
+    assert (scored["cls"] == scored["y"]).mean() > 0.95
+    assert training.fit_direction_model(made.limit(0))[0] is None
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
