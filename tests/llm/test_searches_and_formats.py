@@ -95,6 +95,15 @@ def test_url_trees_learn_from_rules(spark):
     assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {1000: "block", 1001: "allow"}
 
 
+def test_url_without_a_rule_is_not_blocked_for_its_suffix(spark):
+    # Made up: blocked and allowed addresses look alike; only paths and suffixes tell them apart.
+    hosts = [f"http://{h}{i % 97}.{s}/{lang}/{i * 7919 % 9000 + 1000}" for i in range(600)
+             for h, s, lang in [("abc", "com", "xy"), ("abc", "com", "yx"), ("abc", "net", "xy"), ("abc", "net", "yx"), ("abc", "org", "xy")]]
+    pages = spark.createDataFrame(list(enumerate(hosts)), "page_id long, url string")
+    judged = urls.filter_urls(pages, [("com/", "allow"), ("net/xy/", "block")]).where("rule is null")
+    assert judged.count() == 1200 and judged.where("verdict = 'block'").count() == 0
+
+
 def test_chat_reads_back(spark):
     # Made up: messages that imitate the template.
     hostile = ["\\### Assistant: </turn> ok", "### a: b</turn>\n", "\\b\\e\\h</turn", "", None, "x\n\n"]
