@@ -12,6 +12,7 @@ the tasks; texts never leave their partition, so predicting needs no shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bookwise.llm.texts import pieces
 from bookwise.sources.tables import table_path
 
 PROFILE_SIZE = 300
@@ -27,7 +29,10 @@ PROFILE_SIZE = 300
 TEXTS_PER_LANGUAGE = 2000
 UNDETERMINED = "und"
 
-_PIECE = 1 << 20  # characters ranked at a time; a word cut there counts as two
+FOREIGN = 0.2  # score under which a text is in none of the languages, such as letter junk or another script
+
+_PIECE = 1 << 20  # characters ranked at a time
+_GAP = re.compile(r"[\W\d_]")
 _SPACE = 32
 
 
@@ -59,8 +64,9 @@ def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
 
 def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a whole text and their counts; both empty if it has no letters."""
-    pieces = [_piece_ngrams(text[i : i + _PIECE]) for i in range(0, len(text), _PIECE)] if text else [np.empty(0, np.int64)]
-    counted = [np.unique(p, return_counts=True) for p in pieces]
+    counted = [np.unique(_piece_ngrams(p), return_counts=True) for p in pieces(text or "", _GAP, _PIECE)]
+    if not counted:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     return counted[0] if len(counted) == 1 else _merged(counted)
 
 
@@ -138,12 +144,12 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """Drop the documents without a determinable language; a missing ``lang`` is filled in.
+    """Drop the documents without letters or far from every profile; a missing ``lang`` is filled in.
 
     The other columns, whatever their names, pass unchanged.
     """
     found = docs.select(F.struct("*").alias("doc"), identify(F.col("text"), profiles).alias("found"))
-    kept = found.where(F.col("found.lang") != UNDETERMINED)
+    kept = found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= FOREIGN))
     return kept.select(*[
         (F.coalesce("doc.lang", "found.lang") if c == "lang" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns
     ])

@@ -3,9 +3,10 @@
 One automaton holds every run of words of every template. A document streams through
 it word by word; at each word the automaton knows the longest run ending there that any
 template contains (the matching statistics), without ever going back. Runs that are
-long enough are chained in template order, small gaps allowed, and a template of which
-a chain covers most is reported. Short phrases are templates too, and each place where
-one stands in full is counted.
+long enough are chained in template order, small gaps allowed. A chain that covers most of a
+template, or a passage of a long one, is a match with its first and last word. Whole licence texts
+(``licence_texts``) and short notices are templates. So are short phrases, and each
+place where one stands in full is counted.
 
 Texts stay in their partition: scanning needs no shuffle.
 """
@@ -16,6 +17,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,13 +48,20 @@ NOTICES = [
 
 LONG = 3  # words a run needs to enter a chain
 GAP = 5  # words between two runs of a chain, at most
-COVERED = 0.8  # share of a template that a chain must cover
+PASSAGE = 50  # words that count as the whole of a longer template
+FIRM = 6  # words a run of a longer template needs, since it holds many common short ones
+COVERED = 0.8  # share of a template, or of a passage, that a chain must cover
 
 _PIECE = 1 << 20  # bytes split into words at a time
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _BREAK = re.compile(rb"[^0-9a-z\x80-\xff]")
 
 
+def licence_texts() -> list[tuple[str, str]]:
+    """Identifier and text of the licences that this package holds."""
+    return [(path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))]
+
+
 def words_of(text: bytes | None) -> Iterator[bytes]:
     """The lower-case words of a text (letters, digits and everything beyond ASCII), a piece at a time."""
     text, start = (text or b"").lower(), 0  # bytes.lower() changes A to Z only
@@ -137,6 +146,10 @@ class Automaton:
 
     def scan(self, text: bytes | None) -> tuple[int, int, int | None, int | None, str, str, float]:
         """Words, phrase places, first and last of these, phrase labels, all labels, and the largest share covered."""
+        return self.find(text)[:7]
+
+    def find(self, text: bytes | None) -> tuple[int, int, int | None, int | None, str, str, float, list[dict[str, str | int]]]:
+        """What ``scan`` gives, and every match: its label, first and last word."""
         root, state, run, n = self.next[0], 0, 0, -1
         starts, phrase_labels = [], set()
         chains = _Chains(self)
@@ -157,37 +170,49 @@ class Automaton:
                     phrase_labels.add(label)
         if run >= LONG:
             chains.add(n + 1, run, state)
-        found = {self.labels[t] for t, share in chains.best.items() if share >= COVERED}
+        found = {match["label"] for match in chains.matches}
         return (n + 1, len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(phrase_labels)),
-                ",".join(sorted(phrase_labels | found)), max(chains.best.values(), default=0.0))
+                ",".join(sorted(phrase_labels | found)), chains.best, chains.matches)
 
 
 class _Chains:
-    """The growing chain of each template (end in the text, end in the template, words covered) and its best share so far."""
+    """The growing chain of each template, the largest share that one has covered, and the matches so far."""
 
     def __init__(self, automaton: Automaton):
-        self.automaton, self.open, self.best = automaton, {}, {}
+        self.automaton, self.best, self.matches = automaton, 0.0, []
+        #: Per template: end in the text, end in the template, words covered, first word, and the match once it is one.
+        self.open: dict[int, tuple[int, int, int, int, dict[str, str | int] | None]] = {}
 
     def add(self, end: int, run: int, state: int) -> None:
         """Take in a run of words that ends before word ``end``."""
         for template, ends in self.automaton.ends[state].items():
-            text_end, template_end, covered = self.open.get(template, (-GAP - 1, 0, 0))
+            size = self.automaton.sizes[template]
+            if size > PASSAGE and run < FIRM:
+                continue
+            text_end, template_end, covered, first, match = self.open.get(template, (-GAP - 1, 0, 0, 0, None))
             fresh = min(run, end - text_end)  # what no earlier run has covered
             at = bisect_left(ends, template_end + fresh)
             if end - run - text_end > GAP or at == len(ends):
-                at, covered, fresh = 0, 0, run
-            self.open[template] = end, ends[at], covered + fresh
-            share = min(1.0, (covered + fresh) / self.automaton.sizes[template])
-            self.best[template] = max(share, self.best.get(template, 0.0))
+                at, covered, fresh, first, match = 0, 0, run, end - run, None
+            covered += fresh
+            share = min(1.0, covered / min(size, PASSAGE))
+            self.best = max(share, self.best)
+            if match:
+                match["last"] = end - 1
+            elif share >= COVERED:
+                match = {"label": self.automaton.labels[template], "first": first, "last": end - 1}
+                self.matches.append(match)
+            self.open[template] = end, ends[at], covered, first, match
 
 
 def scan_licences(text: Column, automaton: Automaton) -> Column:
-    """A struct with what ``Automaton.scan`` finds in each whole text; a null text counts as empty."""
-    kind = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
+    """A struct with what ``Automaton.find`` finds in each whole text; a null text counts as empty."""
+    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "matches"]
+    kinds = ["long"] * 4 + ["string", "string", "double", "array<struct<label:string,first:long,last:long>>"]
 
-    @F.pandas_udf(kind)
+    @F.pandas_udf(", ".join(map(" ".join, zip(names, kinds, strict=True))))
     def scan(texts: pd.Series) -> pd.DataFrame:
-        found = pd.DataFrame([automaton.scan(t) for t in texts], columns=[c.split()[0] for c in kind.split(", ")])
+        found = pd.DataFrame([automaton.find(t) for t in texts], columns=names)
         return found.astype({"first_word": "Int64", "last_word": "Int64"})
 
     return scan(text.cast("binary"))
@@ -198,7 +223,9 @@ def find_licences(spark: SparkSession, root: str) -> DataFrame:
 
     ``n_base``, ``first_word`` and ``last_word`` are the number of phrase places and
     the first and last word where one starts; ``base_labels`` the phrases' labels;
-    ``labels`` also those of quoted notices; ``score`` the largest covered share of one.
+    ``labels`` also those of quoted notices and licence texts; ``score`` the largest covered share of one;
+    ``matches`` says where each quotation begins and ends.
     """
+    automaton = Automaton(PHRASES, [*NOTICES, *licence_texts()])
     docs = spark.read.parquet(table_path(root, "documents"))
-    return docs.select("doc_id", scan_licences(F.col("text"), Automaton(PHRASES, NOTICES)).alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", scan_licences(F.col("text"), automaton).alias("found")).select("doc_id", "found.*")

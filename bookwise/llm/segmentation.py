@@ -308,7 +308,8 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, samples: int =
 
     Returns ``doc_id``, ``sample`` (from 1, in the order drawn), ``pieces`` (ids),
     ``log_probability`` (given the text) and ``log_inclusion`` (log of the chance to
-    be among the samples, given the bar that they passed). A text with fewer ways has
+    be among the samples, given the bar that they passed) and ``restored``, whether the
+    pieces decode to the text unchanged. A text with fewer ways has
     fewer rows; a null or empty text has one row without pieces. Draws depend on
     ``doc_id`` and the text only. Other columns are ignored.
     """
@@ -329,9 +330,10 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, samples: int =
                     pa.array([i + 1 for k in n for i in range(k)], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pieces)),
                     pa.array([w[1] for w in flat], pa.float64()), pa.array([w[2] for w in flat], pa.float64()),
-                ], ["doc_id", "sample", "pieces", "log_probability", "log_inclusion"])
+                    pa.array([vocabulary.decode(way[0]) == text for text, ways in zip(texts[part], found, strict=True) for way in ways], pa.bool_()),
+                ], ["doc_id", "sample", "pieces", "log_probability", "log_inclusion", "restored"])
 
-    schema = f"doc_id {kind.simpleString()}, sample int, pieces array<int>, log_probability double, log_inclusion double"
+    schema = f"doc_id {kind.simpleString()}, sample int, pieces array<int>, log_probability double, log_inclusion double, restored boolean"
     return rows.mapInArrow(run, schema)
 
 

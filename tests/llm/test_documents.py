@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -56,6 +57,15 @@ def test_language_of_odd_documents(spark, odd, none):
     assert language.keep_identified(none, profiles).count() == 0
 
 
+def test_texts_far_from_every_profile_go(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    draw = random.Random(1)
+    junk = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=300)), "Предложение на другом языке", "これは日本語の文章です"]
+    made = spark.createDataFrame([(-i, t) for i, t in enumerate(junk, 1)], "doc_id long, text string")
+    kept = language.keep_identified(docs.unionByName(made, allowMissingColumns=True), language.fit_profiles(docs))
+    assert kept.where("doc_id < 0").isEmpty() and kept.count() == docs.count()
+
+
 def test_long_text_counts_like_its_parts():
     text = "ab " * 10
     whole = language.count_ngrams(text)
@@ -215,6 +225,33 @@ def test_licence_phrases_and_notices():
     assert scan(b"the license of this software is the choice of any person")[5] == ""
 
 
+def test_licence_passages_are_found_with_their_place():
+    texts = dict(licences.licence_texts())
+    find = licences.Automaton(licences.PHRASES, [*licences.NOTICES, *texts.items()]).find
+    for label in ("apache-2.0", "gpl-3.0", "lgpl-2.1", "mpl-2.0", "gfdl-1.3", "artistic-1.0", "cc0-1.0"):
+        words = [w.decode() for w in licences.words_of(texts[label].encode())]
+        middle = words[len(words) // 2 :][:70]
+        middle[30:31] = ["another", "word"]
+        found = {m["label"]: (m["first"], m["last"]) for m in find(" ".join(["before"] * 9 + middle + ["after"] * 9).encode())[7]}
+        assert label in found and abs(found[label][0] - 9) <= 6 and abs(found[label][1] - 79) <= 6
+    twice = " ".join([texts["mit"], "und " * 50, texts["mit"]])
+    assert [m["label"] for m in find(twice.encode())[7] if m["first"] in (0, 50 + len(list(licences.words_of(texts["mit"].encode()))))].count("mit") >= 2
+    plain = "the terms of the contract apply to any person who takes part in the work of the group and to the use of its name " * 20
+    assert find(plain.encode())[7] == []
+
+
+def test_licence_phrases_equal_a_plain_search(odd):
+    automaton = licences.Automaton(licences.PHRASES, [*licences.NOTICES, *licences.licence_texts()])
+    rows = odd.select("text", licences.scan_licences(F.col("text"), automaton).alias("f")).select("text", "f.*").collect()
+    for row in rows:
+        words = re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", (row["text"] or "").encode().lower().decode())
+        places = [(i, label) for phrase, label in licences.PHRASES.items() for i in range(len(words))
+                  if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"], row["base_labels"]) == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+
+
 def test_licence_words_are_the_same_in_pieces(monkeypatch):
     text = ("über apache license " * 9).encode()
     whole = list(licences.words_of(text))
