@@ -24,6 +24,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -317,6 +318,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, samples: int =
     rows = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelt = pa.array(vocabulary.bytes, pa.binary())
         for batch in batches:
             texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy()
             for part in _portions(texts):
@@ -325,12 +327,15 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, samples: int =
                 flat = [way for ways in found for way in ways]
                 ends = np.cumsum([0, *(len(w[0]) for w in flat)])
                 pieces = np.concatenate([np.empty(0, np.int64), *(w[0] for w in flat)]).astype(np.int32)
+                # Pieces spell a text with a space before it, as ``decode`` knows.
+                wanted = pa.array([f" {t}".encode("utf-8", "surrogatepass") if t else b"" for t in texts[part]], pa.binary())
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].take(pa.array(np.repeat(np.arange(len(texts))[part], n))),
                     pa.array([i + 1 for k in n for i in range(k)], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pieces)),
                     pa.array([w[1] for w in flat], pa.float64()), pa.array([w[2] for w in flat], pa.float64()),
-                    pa.array([vocabulary.decode(way[0]) == text for text, ways in zip(texts[part], found, strict=True) for way in ways], pa.bool_()),
+                    pc.equal(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelt.take(pa.array(pieces))), b""),
+                             wanted.take(pa.array(np.repeat(np.arange(len(n)), n)))),
                 ], ["doc_id", "sample", "pieces", "log_probability", "log_inclusion", "restored"])
 
     schema = f"doc_id {kind.simpleString()}, sample int, pieces array<int>, log_probability double, log_inclusion double, restored boolean"

@@ -188,7 +188,7 @@ def test_segmentations_are_distinct_and_read_back(odd, none, vocabulary):
     found = segmentation.sample_segmentations(odd.dropDuplicates(["doc_id"]), vocabulary, samples=3)
     rows = found.withColumn("back", segmentation.decode_pieces(F.col("pieces"), vocabulary)).collect()
     texts = {r["doc_id"]: r["text"] or "" for r in odd.collect()}
-    assert all(r["back"] == texts[r["doc_id"]] for r in rows)
+    assert all(r["back"] == texts[r["doc_id"]] and r["restored"] for r in rows)
     assert len({(r["doc_id"], *r["pieces"]) for r in rows}) == len(rows)
     assert {r["doc_id"] for r in rows} == set(texts)
     assert segmentation.sample_segmentations(none, vocabulary).count() == 0
