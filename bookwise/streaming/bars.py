@@ -14,7 +14,7 @@ clock and the ticks of still-open minutes are carried (see ``state``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -40,13 +40,15 @@ BARS = T.StructType([
     *[T.StructField(c, T.DoubleType()) for c in BAR_COLUMNS[3:]]])
 
 
-def _rows(snapshots: DataFrame) -> DataFrame:
+def quotes(snapshots: DataFrame) -> DataFrame:
+    """What bars need of a snapshot; selected ahead of the stream, so its files are read for the best prices only."""
     return snapshots.select(
         "feed_id", "seq", "received_at", "landed_at", F.date_trunc("minute", "received_at").alias("minute"),
         *TK.l1_columns(("price",)))
 
 
-def _closed(minute, clock) -> F.Column:
+def closed(minute: Column, clock) -> Column:
+    """Whether the minute is over and its bar final when ``clock`` is the greatest ``received_at`` seen."""
     end = minute + F.expr("INTERVAL 1 MINUTE")
     return end <= F.lit(clock).cast("timestamp") - F.make_interval(secs=F.lit(LATENESS_SECONDS))
 
@@ -64,9 +66,9 @@ def on_time(rows: DataFrame, clock) -> DataFrame:
     )).alias("_e")).groupBy("_e.end").agg(F.min("_e.at").alias("at"))
     # From the newest minute back: what closes a later minute closes this one too.
     back = Window.orderBy(F.col("end").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    closed = ends.select(F.col("end").alias("_end"), F.min("at").over(back).alias("_closed_at"))
-    joined = rows.join(bounded_broadcast(closed), end == F.col("_end"))
-    late = (F.col("landed_at") > F.col("_closed_at")) | _closed(F.col("minute"), clock)
+    closing = ends.select(F.col("end").alias("_end"), F.min("at").over(back).alias("_closed_at"))
+    joined = rows.join(bounded_broadcast(closing), end == F.col("_end"))
+    late = (F.col("landed_at") > F.col("_closed_at")) | closed(F.col("minute"), clock)
     return joined.filter(~F.coalesce(late, F.lit(False))).drop("_end", "_closed_at")
 
 
@@ -76,7 +78,7 @@ def bars_of(ticks: DataFrame) -> DataFrame:
 
 
 class MinuteBarStream:
-    """The ``foreachBatch`` body and its state folders under ``out``."""
+    """The ``foreachBatch`` body over ``quotes``, and its state folders under ``out``."""
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
@@ -85,14 +87,14 @@ class MinuteBarStream:
         self.clock = BatchState(spark, f"{self.out}/state/clock", CLOCK)
         self.sink = f"{self.out}/bars"
 
-    def _clock_before(self, batch_id: int):
+    def clock_before(self, batch_id: int):
         row = self.clock.before(batch_id).first()
         return row[0] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = _rows(batch).persist()
+        rows = batch.persist()
         try:
-            prev = self._clock_before(batch_id)
+            prev = self.clock_before(batch_id)
             fresh = on_time(rows, prev)
             batch_max = rows.agg(F.max("received_at")).first()[0]
             now = max([t for t in (prev, batch_max) if t is not None], default=None)
@@ -100,25 +102,26 @@ class MinuteBarStream:
             ticks = candidates.groupBy("feed_id", "seq").agg(
                 F.min_by(F.struct(*[c for c in PENDING.fieldNames() if c not in ("feed_id", "seq")]), "landed_at")
                 .alias("_t")).select("feed_id", "seq", "_t.*").persist()
-            if now is None:
-                closed = F.lit(False)
-            else:
-                closed = _closed(F.col("minute"), now)
-            write_batch(bars_of(ticks.filter(closed)), self.sink, batch_id)
-            self.pending.write(batch_id, ticks.filter(~closed))
+            over = F.coalesce(closed(F.col("minute"), now), F.lit(False))
+            write_batch(bars_of(ticks.filter(over)), self.sink, batch_id)
+            self.pending.write(batch_id, ticks.filter(~over))
             self.clock.write(batch_id, self.spark.createDataFrame([(now,)], CLOCK))
             ticks.unpersist()
         finally:
             rows.unpersist()
 
-    def close_all(self) -> None:
-        """End of input: emit every still-open minute. Run only when no more rows will come."""
+    def close_all(self) -> int:
+        """End of input: emit every still-open minute as one more batch, whose id is returned.
+
+        Run only when no more rows will come.
+        """
         done = versions(self.spark, self.clock.path)
         batch_id = (max(done) + 1) if done else 0
         ticks = self.pending.latest()
         write_batch(bars_of(ticks), self.sink, batch_id)
         self.pending.write(batch_id, ticks.filter(F.lit(False)))
         self.clock.write(batch_id, self.clock.latest())
+        return batch_id
 
     def result(self) -> DataFrame:
         return read_sink(self.spark, self.sink, BARS)
@@ -127,7 +130,7 @@ class MinuteBarStream:
 def start_minute_bars(snapshots: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Start the minute-bar stream over a streaming snapshot DataFrame; returns the query and the job."""
     job = MinuteBarStream(snapshots.sparkSession, out)
-    writer = snapshots.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
+    writer = quotes(snapshots).writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
     query = writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
     return query, job
 

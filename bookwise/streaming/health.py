@@ -63,10 +63,11 @@ def _pick(fn, *values):
 
 
 class HealthStream:
-    """The ``foreachBatch`` body with its state and sinks under ``out``."""
+    """The ``foreachBatch`` body with its state and sinks under ``out``; ``send`` decides whether verdicts become events."""
 
     def __init__(self, spark: SparkSession, feeds: DataFrame, instruments: DataFrame, out: str,
-                 deadline_seconds: int = H.DEADLINE_SECONDS):
+                 deadline_seconds: int = H.DEADLINE_SECONDS, send: bool = True):
+        self.send = send
         self.spark = spark
         self.feeds = feeds
         self.instruments = instruments
@@ -124,13 +125,19 @@ class HealthStream:
             verdicts = H.host_verdicts(H.cell_files(cells, files, int(self.deadline.total_seconds())))
             verdicts = verdicts.persist()
             write_batch(verdicts, self.verdicts, batch_id)
-            write_batch(H.health_events(verdicts), self.events, batch_id)
+            if self.send:
+                write_batch(H.health_events(verdicts), self.events, batch_id)
             verdicts.unpersist()
         if lo is not None:
             files = files.filter((F.col("minute") < F.lit(lo)) | (F.col("minute") > F.lit(hi)))
         self.pending.write(batch_id, files)
         self.clock.write(batch_id, self.spark.createDataFrame([(now, first, last, lo, hi)], CLOCK))
 
+    def graded_before(self, batch_id: int) -> tuple:
+        """First and last minute graded by earlier batches; both None before any was."""
+        row = self.clock.before(batch_id).first()
+        return (row["graded_from"], row["graded_to"]) if row else (None, None)
+
     def result(self) -> DataFrame:
         """Every verdict issued so far: host, minute, status, missing."""
         return read_sink(self.spark, self.verdicts, VERDICTS)
