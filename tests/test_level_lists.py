@@ -7,6 +7,7 @@ import datetime
 import pytest
 
 from bookwise.functions.book import level_lists
+from bookwise.operators import shape as SH
 from bookwise.operators import ticks as TK
 from bookwise.sources import tables as T
 
@@ -38,3 +39,11 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, build):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert sizes and max(sizes) < HUGE
+
+
+def test_slots_read_stored_measures(spark):
+    feeds = spark.createDataFrame([], T.SCHEMAS["feeds"])
+    instruments = spark.createDataFrame([], T.SCHEMAS["instruments"])
+    slots = SH.slot_stats(snapshots(spark, ([(1.0, 1.0)], [(1.1, 1.0)])), feeds, instruments)
+    assert "bids" not in slots._jdf.queryExecution().executedPlan().toString()
+    assert slots.count() == 6
