@@ -29,7 +29,7 @@ CELL = 10_000  # words, and searches, that one task holds
 LEAF = 8  # words that aren't divided further
 SHORTEST = 6  # letters of a word that takes part
 RAREST = 5  # occurrences of a word that takes part
-HOLD = 1 << 19  # distinct words that a task counts before it passes them on
+HOLD = 1 << 16  # distinct words that a task counts before it passes them on
 
 _GAP = re.compile(r"[^A-Za-zÀ-ÿ]")
 # What a search may spend on the letters of one division: (spent before, spent after, change of each count).
@@ -50,9 +50,9 @@ def count_words(texts: DataFrame, shortest: int = SHORTEST, rarest: int = RAREST
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in batches:
-            for text in batch["text"].to_pylist():
+            for text in batch["text"]:
                 # bytes.lower() changes A to Z only
-                for piece in pieces((text or b"").lower().decode(errors="replace"), _GAP):
+                for piece in pieces((text.as_py() or b"").lower().decode(errors="replace"), _GAP):
                     seen.update(run.findall(piece))
                 if len(seen) > HOLD:
                     yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
