@@ -1,22 +1,19 @@
 """Training data: chronological split, sliding windows, scaling and samples.
 
-Windows are every run of ``length`` consecutive bars of a gap-free segment.
-Rather than materialising each window as an array, a window is addressed by
-``(feed_id, window_start)`` and its rows by ``pos``; per-window recursions
-(the window-local EWM and label) run as window functions partitioned by the
-window key, and only the rows that survive trimming carry the per-minute
-features, which are computed once per minute.
+Windows are every run of ``length`` consecutive bars of a gap-free segment,
+addressed by ``(feed_id, window_start)``, their rows by ``pos``. Features are
+computed once per minute; bounded frames gather the rows that survive trimming
+and the deltas that the window-local recursions (EWM and label) need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from bookwise.functions.recursive import with_ewm_mean_std
 from bookwise.operators import labels as L
 from bookwise.operators.bars import segment_window
 from bookwise.operators.quantiles import approx_quantiles, wide_quantiles
@@ -205,22 +202,65 @@ FEATURES = MINUTE_FEATURES[:7] + WINDOW_FEATURES + MINUTE_FEATURES[7:]
 UNSCALED_SUFFIXES = ("_sin", "_cos", "_shock")
 
 
-def window_labels(windows: DataFrame, span: int = L.SPAN, horizon: int = HORIZON, length: int = LENGTH,
-                  wkeys: Sequence[str] = ("feed_id", "window_start")) -> DataFrame:
-    """Window-local delta statistics and labels; every recursion restarts at the window's first row.
+def gathered_windows(minutes: DataFrame, columns: Sequence[str], first: int, length: int = LENGTH, horizon: int = HORIZON,
+                     seg_keys: Sequence[str] = KEYS) -> DataFrame:
+    """One row per run of ``length`` consecutive minutes: ``rows`` from position ``first`` on, and the deltas whose exit it holds.
 
-    ``windows`` has ``pos`` and the per-minute delta ``d``; the delta exists
-    only where its exit lies inside the window (``pos < length - horizon``).
+    A bounded frame over the segment gathers them, so a minute isn't sent once for each of its windows.
     """
-    w = Window.partitionBy(*wkeys).orderBy("pos")
-    local = windows.withColumn("d", F.when(F.col("pos") < length - horizon, F.col("d")))
-    local = with_ewm_mean_std(local, "d", list(wkeys), ["pos"], span, min_periods=span, std_floor=1e-8,
-                              mean="m", std="s", max_steps=length)
-    local = local.withColumn("label", L.classify(F.col("d"), F.col("m"), F.col("s")))
-    return (local.withColumn("d_lag_5", F.lag("d", horizon).over(w))
-            .withColumn("m_lag_5", F.lag("m", horizon).over(w))
-            .withColumn("s_lag_5", F.lag("s", horizon).over(w))
-            .withColumn("d_lag_5_diff", F.lag("d", horizon).over(w) - F.lag("d", horizon + 1).over(w)))
+    w = segment_window(seg_keys)
+    out = minutes.select(
+        *seg_keys, F.col("minute").alias("window_start"),
+        F.collect_list(F.struct(*columns)).over(w.rowsBetween(first, length - 1)).alias("rows"),
+        F.collect_list(F.struct("d")).over(w.rowsBetween(0, length - 1 - horizon)).alias("_deltas"))
+    return out.filter(F.size("rows") == length - first)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used and wherever the optimizer moves it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _delta_states(span: int) -> Column:
+    """Count, recursive mean and weighted variance of a window's deltas, three numbers before any and after each of its minutes."""
+    a = 2.0 / (span + 1.0)
+
+    def following(states: Column, minute: Column) -> Column:
+        (n, m, q), x = (F.element_at(states, i) for i in (-3, -2, -1)), minute["d"]
+        apart = F.when(n > 0, x - m).otherwise(0.0)
+        return F.concat(states, F.when(x.isNull(), F.array(n, m, q)).otherwise(F.array(
+            n + 1, F.when(n > 0, m + a * apart).otherwise(x), (1 - a) * (q + a * apart * apart))))
+
+    return F.aggregate("_deltas", F.array(*[F.lit(0.0)] * 3), following)
+
+
+def window_labels(windows: DataFrame, first: int, span: int = L.SPAN, horizon: int = HORIZON, length: int = LENGTH) -> DataFrame:
+    """Add position, delta statistics and label to the ``rows`` of ``gathered_windows``; every recursion restarts at the window's first minute."""
+    a = 2.0 / (span + 1.0)
+    b = 1.0 - a
+    names = windows.schema["rows"].dataType.elementType.fieldNames()
+
+    def stats(states: Column, i: Column) -> Column:
+        n, m, q = (F.get(states, 3 * i + k) for k in range(3))
+        # The squares of all weights add up to this plus what is left of the first one's.
+        rest = a * a / (1 - b * b)
+        spread = F.sqrt(q / ((1 - rest) * (1 - F.pow(F.lit(b), 2 * (n - 1)))))
+        return F.when(n >= span, F.struct(m.alias("m"), F.greatest(spread, F.lit(1e-8)).alias("s")))
+
+    def labelled(known: Column, row: Column, i: Column) -> Column:
+        pos = i + first
+        # Deltas end ``horizon`` minutes before the window does; their statistics then stay.
+        now, past = F.get(known, F.least(pos + 1, F.lit(length - horizon))), F.get(known, pos + 1 - horizon)
+        delta, earlier = F.get("_deltas", pos - horizon)["d"], F.get("_deltas", pos - horizon - 1)["d"]
+        return F.struct(
+            pos.alias("pos"), now["m"].alias("m"), now["s"].alias("s"), L.classify(F.get("_deltas", pos)["d"], now["m"], now["s"]).alias("label"),
+            delta.alias("d_lag_5"), past["m"].alias("m_lag_5"), past["s"].alias("s_lag_5"), (delta - earlier).alias("d_lag_5_diff"),
+            *[row[c].alias(c) for c in names])
+
+    minutes = F.array(*[F.lit(i) for i in range(length - horizon + 1)])
+    known = _once(_delta_states(span), lambda states: F.transform(minutes, lambda i: stats(states, i)))
+    rows = _once(known, lambda k: F.transform("rows", lambda row, i: labelled(k, row, i)))
+    return windows.withColumn("rows", rows).drop("_deltas")
 
 
 def build_samples(rows: DataFrame, features: Sequence[str] = tuple(FEATURES), horizon: int = HORIZON,

@@ -420,13 +420,13 @@ def one_hot_labels(spark, root):
 
 def window_features(spark, root):
     from bookwise.plans import training as TR
-    return TR.featured_windows(spark, root)
+    return TR.window_rows(TR.featured_windows(spark, root))
 
 
 def build_samples(spark, root):
     from bookwise.operators import dataset as D
     from bookwise.plans import training as TR
-    rows = TR.featured_windows(spark, root)
+    rows = TR.window_rows(TR.featured_windows(spark, root))
     return D.build_samples(rows, D.FEATURES, wkeys=("feed_id", "window_start"), extra=("split",))
 
 

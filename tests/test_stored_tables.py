@@ -109,3 +109,19 @@ def test_always_open_feeds_have_windows(spark, data_dir):
     feeds = {r["feed_id"] for r in long_runs.select("feed_id").distinct().collect()}
     samples = queries.window_features(spark, root)
     assert feeds <= {r["feed_id"] for r in samples.select("feed_id").distinct().collect()}
+
+
+def test_minutes_are_not_sent_once_per_window(spark, tmp_path):
+    """Made-up bars of two feeds, one with a gap: all windows are there, and no shuffle deals rows by window."""
+    start = datetime.datetime(2026, 3, 3, 10)
+    minutes = [(1, i) for i in range(60)] + [(2, i) for i in range(120) if i != 50]
+    values = {c: 1.0 for c in (*T.BAR_PRICES, *T.GRADIENTS, "meaningful_ratio")} | {"total_ticks": 5, "meaningful_ticks": 3}
+    rows = [{"instrument": "EURUSD", "feed_id": f, "minute": start + datetime.timedelta(minutes=i), **values} for f, i in minutes]
+    spark.createDataFrame(rows, T.SCHEMAS["minute_bars"]).write.parquet(str(tmp_path / "minute_bars.parquet"))
+    spark.createDataFrame([("EURUSD", "ny1700")], "instrument string, session string").write.parquet(str(tmp_path / "instruments.parquet"))
+    # The latest tenth is validation: 54 training minutes of one feed, and runs of 50 and 58 of the other.
+    for query, per_window in ((queries.window_features, 23),):
+        got = query(spark, str(tmp_path))
+        assert got.count() == (8 + 4 + 12) * per_window
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "window_start" in line]
