@@ -263,14 +263,9 @@ def window_labels(windows: DataFrame, first: int, span: int = L.SPAN, horizon: i
     return windows.withColumn("rows", rows).drop("_deltas")
 
 
-def build_samples(rows: DataFrame, features: Sequence[str] = tuple(FEATURES), horizon: int = HORIZON,
+def build_samples(windows: DataFrame, features: Sequence[str] = tuple(FEATURES), horizon: int = HORIZON,
                   wkeys: Sequence[str] = ("feed_id", "window_start"), extra: Sequence[str] = ()) -> DataFrame:
-    """One sample per window: X = the rows before the last ``horizon``, y = the label on X's last row."""
-    last_x = F.max("pos").over(Window.partitionBy(*wkeys)) - horizon
-    r = rows.withColumn("_last_x", last_x).filter(F.col("pos") <= F.col("_last_x"))
-    vec = F.array(*[F.col(c).cast("double") for c in features])
-    agg = r.groupBy(*wkeys, *extra).agg(
-        F.sort_array(F.collect_list(F.struct("pos", vec.alias("v")))).alias("_rows"),
-        F.max_by("label", "pos").alias("y"),
-    )
-    return agg.select(*wkeys, *extra, F.transform("_rows", lambda e: e["v"]).alias("x"), F.col("y").cast("int"))
+    """One sample per window: X = its ``rows`` before the last ``horizon``, y = the label on X's last row."""
+    seen = F.slice("rows", 1, F.size("rows") - horizon)
+    x = F.transform(seen, lambda row: F.array(*[row[c].cast("double") for c in features]))
+    return windows.select(*wkeys, *extra, x.alias("x"), F.element_at(seen, -1)["label"].cast("int").alias("y"))

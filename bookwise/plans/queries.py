@@ -426,8 +426,8 @@ def window_features(spark, root):
 def build_samples(spark, root):
     from bookwise.operators import dataset as D
     from bookwise.plans import training as TR
-    rows = TR.window_rows(TR.featured_windows(spark, root))
-    return D.build_samples(rows, D.FEATURES, wkeys=("feed_id", "window_start"), extra=("split",))
+    windows = TR.featured_windows(spark, root)
+    return D.build_samples(windows, D.FEATURES, wkeys=("feed_id", "window_start"), extra=("split",))
 
 
 def training_set(spark, root):

@@ -120,7 +120,7 @@ def test_minutes_are_not_sent_once_per_window(spark, tmp_path):
     spark.createDataFrame(rows, T.SCHEMAS["minute_bars"]).write.parquet(str(tmp_path / "minute_bars.parquet"))
     spark.createDataFrame([("EURUSD", "ny1700")], "instrument string, session string").write.parquet(str(tmp_path / "instruments.parquet"))
     # The latest tenth is validation: 54 training minutes of one feed, and runs of 50 and 58 of the other.
-    for query, per_window in ((queries.window_features, 23),):
+    for query, per_window in ((queries.window_features, 23), (queries.build_samples, 1)):
         got = query(spark, str(tmp_path))
         assert got.count() == (8 + 4 + 12) * per_window
         plan = got._jdf.queryExecution().executedPlan().toString()
