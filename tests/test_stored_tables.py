@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from bookwise.plans import jobs, queries
+from bookwise.plans import jobs, queries, samples, trailing
 from bookwise.sources import tables as T
 
 
@@ -125,3 +125,25 @@ def test_minutes_are_not_sent_once_per_window(spark, tmp_path):
         assert got.count() == (8 + 4 + 12) * per_window
         plan = got._jdf.queryExecution().executedPlan().toString()
         assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "window_start" in line]
+
+
+def test_stored_samples_are_dealt_by_number(spark, monkeypatch):
+    """Made-up bars, twelve runs of an hour: their samples don't end up in one part, as the far smaller minutes may."""
+    monkeypatch.setattr(samples, "PART_ROWS", 60, raising=False)
+    cut, parts = trailing.store.cut, []
+
+    def recorded(df):
+        done = cut(df)
+        if "x" in done.columns:
+            parts.extend(done.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())
+        return done
+
+    monkeypatch.setattr(trailing.store, "cut", recorded)
+    start = datetime.datetime(2026, 3, 3)
+    rows = [{"instrument": "EURUSD", "feed_id": 1, "minute": start + datetime.timedelta(minutes=90 * run + i), "total_ticks": 5, "meaningful_ticks": 3,
+             "meaningful_ratio": 0.6, **{c: 1.0 + (7 * i * i + run) % 11 / 100 for c in (*T.BAR_PRICES, *T.GRADIENTS)}}
+            for run in range(12) for i in range(60)]
+    bars = spark.createDataFrame(rows, T.SCHEMAS["minute_bars"]).withColumn("split", F.lit("train"))
+    instruments = spark.createDataFrame([("EURUSD", "ny1700")], "instrument string, session string")
+    assert trailing.model_entries(bars, instruments).count() == 12 * 18
+    assert sum(parts) == 12 * 19 and max(parts) < sum(parts) / 2
