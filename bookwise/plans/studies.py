@@ -53,12 +53,13 @@ def compare_targets(bars: DataFrame, out: str, columns: Sequence[str] = INPUTS,
     counts = [c for c in columns if c in COUNTS]
     report = []
     for target in targets:
-        own = SM.with_sample_flag(minutes.withColumn("y", F.col(target)), keys)
+        own = store.cut(SM.with_sample_flag(minutes.withColumn("y", F.col(target)), keys))
         inputs = SM.fit_inputs(own, columns, keys, counts)
-        samples = store.cut(SM.trailing_windows(own, inputs, keys, ["y", "d", "sample"]).filter("sample"))
-        train, held_out = (samples.filter(F.col("split") == s) for s in ("train", "validation"))
+        train, held_out = (own.filter(F.col("split") == s) for s in ("train", "validation"))
         # One fixed penalty: held-out minutes take no part in choosing the model.
-        model, _ = TR.fit_direction_model(train, grid=(0.01,))
+        model, _ = TR.fit_trailing_model(SM.minute_vectors(train, inputs, keys), [*keys, "segment"], grid=(0.01,))
+        held_out = SM.trailing_windows(held_out, inputs, keys, ["y", "d", "sample"]).filter("sample")
+        train = train.filter("sample")
         load = SM.no_model
         if model is not None:
             SM.save_model(spark, model, inputs, os.path.join(out, target))
@@ -67,9 +68,9 @@ def compare_targets(bars: DataFrame, out: str, columns: Sequence[str] = INPUTS,
         scored = SM.score_windows(held_out if model is not None else held_out.limit(0), load, len(inputs))
         up = F.col("cls").isin(*K.LONG_CLASSES) if target != "binary" else F.col("cls") == 1
         usual = F.lit(commonest["y"] if commonest else None).cast("int")
-        found = scored.agg(F.avg((F.col("cls") == F.col("y")).cast("double")), F.avg((F.col("y") == usual).cast("double")),
+        samples, *found = scored.agg(F.count("*"), F.avg((F.col("cls") == F.col("y")).cast("double")), F.avg((F.col("y") == usual).cast("double")),
                            F.count_if(up), F.count_if(up & (F.col("d") > 0))).first()
-        report.append((target, train.count(), held_out.count(), *found))
+        report.append((target, train.count(), samples if model is not None else held_out.count(), *found))
     return spark.createDataFrame(report, "target string, train_samples long, validation_samples long, accuracy double,"
                                          " baseline double, up_calls long, up_wins long")
 
