@@ -201,7 +201,9 @@ def walk_forward(pair_bars: DataFrame, instruments: DataFrame, out: str, parts:
     w = segment_window(keys)
     minutes = SM.with_sample_flag(SM.with_direction(minutes, keys), keys).withColumns({
         "known_in": F.lead("part", L.HORIZON).over(w), "entry_part": F.lead("part").over(w), "entry_time": F.lead("minute").over(w),
-        "entry_bid": F.lead("open_bid").over(w), "entry_ask": F.lead("open_ask").over(w)}).withColumn("split", F.lit("train"))
+        "entry_bid": F.lead("open_bid").over(w), "entry_ask": F.lead("open_ask").over(w),
+        # The last part with a minute that looks back on this one.
+        "seen_by": F.max("part").over(w.rowsBetween(0, SM.LENGTH - 1))}).withColumn("split", F.lit("train"))
     minutes = store.cut(minutes)
     keep = ["part", "known_in", "sample", "y", "split", "entry_part", "entry_time", "entry_bid", "entry_ask"]
     scores = None
@@ -210,8 +212,9 @@ def walk_forward(pair_bars: DataFrame, instruments: DataFrame, out: str, parts:
         if earlier.filter("sample").isEmpty():
             continue
         inputs = SM.fit_inputs(earlier, features, keys)
-        windows = SM.trailing_windows(earlier.filter(F.col("part") <= part), inputs, keys, keep)
-        model, _ = TR.fit_direction_model(store.cut(windows.filter("sample").select("x", "y", "split")), grid=(0.01,))
+        earlier = earlier.filter(F.col("part") <= part)
+        model, _ = TR.fit_trailing_model(SM.minute_vectors(earlier, inputs, keys), [*keys, "segment"], grid=(0.01,))
+        windows = SM.trailing_windows(earlier.filter(F.col("seen_by") >= part), inputs, keys, keep)
         own = store.cut(SM.score_windows(windows.filter(F.col("part") == part), SM.regression(model), len(inputs)))
         scores = own if scores is None else scores.unionByName(own)
     spans = minutes.filter("part > 1").groupBy("part").agg(F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute"))
